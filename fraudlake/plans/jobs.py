@@ -10,6 +10,7 @@ on 2026-03-31, alerts start at probability 0.55, reports look back a year.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlake.operators import alerts as al
 from fraudlake.operators import quality as q
@@ -189,3 +190,98 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def inject_fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.sampling import inject_fraud_patterns as inject
     return inject(_inputs(spark, folder).silver(), rate=0.004)
+
+
+# ------------------------------------------------------------------ features
+def _history(spark: SparkSession, folder: str):
+    from fraudlake.operators.features import customer_history, with_movement
+    silver = _inputs(spark, folder).silver()
+    return silver, with_movement(customer_history(silver))
+
+
+def previous_event(spark: SparkSession, folder: str) -> DataFrame:
+    _, hist = _history(spark, folder)
+    return hist.select("txn_id", "customer_id", "prev_lat", "prev_lon", "elapsed_hours")
+
+
+def geo_distance(spark: SparkSession, folder: str) -> DataFrame:
+    _, hist = _history(spark, folder)
+    return hist.select("txn_id", "customer_id", "geo_distance_km")
+
+
+def geo_speed(spark: SparkSession, folder: str) -> DataFrame:
+    _, hist = _history(spark, folder)
+    return hist.select("txn_id", "customer_id", "geo_speed_kmh")
+
+
+def trailing_count_5m(spark: SparkSession, folder: str) -> DataFrame:
+    _, hist = _history(spark, folder)
+    return hist.select("txn_id", "customer_id", F.col("count_5m").alias("txn_count_5m"))
+
+
+def trailing_sum_60m(spark: SparkSession, folder: str) -> DataFrame:
+    _, hist = _history(spark, folder)
+    return hist.select("txn_id", "customer_id",
+                       F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"))
+
+
+def amount_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import zscore
+    _, hist = _history(spark, folder)
+    z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
+               F.col("cust_n"))
+    return hist.select("txn_id", "customer_id", z.alias("amount_z"))
+
+
+def merchant_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import merchant_label_rate
+    silver = _inputs(spark, folder).silver()
+    return (silver.select("txn_id", "merchant_id")
+            .join(merchant_label_rate(silver), "merchant_id", "left")
+            .select("txn_id", "merchant_id", "merchant_fraud_rate"))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import point_in_time_features as pit
+    return pit(_inputs(spark, folder).silver())
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import feature_table
+    return feature_table(_inputs(spark, folder).silver())
+
+
+def build_gold_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the Gold feature table and overwrite it."""
+    path = table_path(_lake(spark, folder), "gold", "features")
+    write_table(_features(spark, folder), path)
+    return read_table(spark, path)
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer profile for live scoring; overwrites the Gold profile table."""
+    from fraudlake.operators.features import customer_profiles as profiles
+    path = table_path(_lake(spark, folder), "gold", "customer_profiles")
+    write_table(profiles(_inputs(spark, folder).silver()), path)
+    return read_table(spark, path)
+
+
+def customer_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import customer_window_stats as stats
+    return stats(_inputs(spark, folder).silver())
+
+
+def burst_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import burst_customers as bursts
+    silver, hist = _history(spark, folder)
+    return bursts(hist, silver, 3)
+
+
+def feature_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import feature_drift_daily as drift
+    return drift(_features(spark, folder))
+
+
+def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.features import impossible_travel as travel
+    return travel(_features(spark, folder), 900.0)

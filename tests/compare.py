@@ -7,43 +7,64 @@ import decimal
 import math
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
+        return _norm(v.tolist())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
-def spark_rows(df, digits: int = 6):
-    return [tuple(_norm(x, digits) for x in r) for r in df.collect()]
+def spark_rows(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
 
+def duck_rows(con, sql: str):
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
-def duck_rows(con, sql: str, digits: int = 6):
-    return [tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
+
+def _key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, "nan" if math.isnan(v) else round(v, 5))
+    if isinstance(v, (int, bool)):
+        return (1, float(v))
+    return (2, str(v))
 
 
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(_key(x) for x in row)
+
+
+def same_value(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, bool) or isinstance(b, bool):
+            return a == b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(got, want, ordered: bool = False):
+def assert_same_rows(got, want, ordered: bool = False, rel: float = 1e-9, abs_tol: float = 1e-9):
     if not ordered:
         got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert same_value(g, w, rel, abs_tol), f"row {i}: {g} != {w}"
