@@ -285,3 +285,135 @@ def feature_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.features import impossible_travel as travel
     return travel(_features(spark, folder), 900.0)
+
+
+# ------------------------------------------------------------------ message feed
+def _schema_json(inp: Inputs) -> str:
+    from fraudlake.sources.messages import TXN_SCHEMA_ID, registered_schema
+    return registered_schema(inp.avro_schemas(), TXN_SCHEMA_ID)
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.sources.messages import decode_events
+    inp = _inputs(spark, folder)
+    return decode_events(inp.messages(), _schema_json(inp))
+
+
+def message_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.sources.messages import decode_rejects
+    inp = _inputs(spark, folder)
+    return decode_rejects(inp.messages(), _schema_json(inp))
+
+
+def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.sources.messages import late_arrivals
+    inp = _inputs(spark, folder)
+    return late_arrivals(inp.messages(), _schema_json(inp))
+
+
+def publish_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode Silver as framed Avro messages and publish them to a six-partition topic folder."""
+    from fraudlake.sources.messages import encode_events, publish_events as publish
+    inp = _inputs(spark, folder)
+    target = f"{_lake(spark, folder)}/topics/card-txn-raw"
+    publish(encode_events(inp.silver(), _schema_json(inp)), target)
+    return read_table(spark, target).select("txn_id", "key", "value", "partition")
+
+
+def merge_silver_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the decoded feed into a Silver table built from the history, twice.
+
+    The second merge of the same batch finds nothing to change.
+    """
+    from fraudlake.sources.messages import bronze_from_events, decode_events
+    inp = _inputs(spark, folder)
+    root = f"{_lake(spark, folder)}/merge"
+    silver_path = table_path(root, "silver", "transactions")
+    write_table(inp.silver(), silver_path, ["event_date"])
+    batch = bronze_from_events(decode_events(inp.messages(), _schema_json(inp)))
+    quarantine = table_path(root, "silver", "quarantine_increment")
+    q.merge_increment(spark, silver_path, batch, quarantine)
+    q.merge_increment(spark, silver_path, batch, quarantine)
+    return read_table(spark, silver_path).select(*BRONZE_COLUMNS)
+
+
+def export_history_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Export Silver as time-ordered JSON Lines and return the export read back."""
+    from fraudlake.sources.history import export_jsonl, read_jsonl_history
+    path = f"{_lake(spark, folder)}/export/history_jsonl"
+    export_jsonl(_inputs(spark, folder).silver(), path)
+    return read_jsonl_history(spark, path)
+
+
+# ------------------------------------------------------------------ streaming
+def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The feed laid out once as a file-stream source; returns (feed folder, schema)."""
+    from fraudlake.session import checkpoint_dir
+    from fraudlake.sources.messages import stage_feed
+    from fraudlake.sources.tables import path_exists, touch
+    inp = _inputs(spark, folder)
+    feed = f"{_lake(spark, folder)}/stream/feed"
+    if not path_exists(spark, f"{feed}/_STAGED"):
+        checkpoint_dir(spark)
+        stage_feed(inp.messages(), feed, 2000)
+        touch(spark, f"{feed}/_STAGED")
+    return feed, _schema_json(inp)
+
+
+def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into Bronze (and its quarantine) until all messages are in."""
+    from fraudlake.streaming.ingest import read_event_stream, start_bronze_ingestion
+    feed, schema = _staged_feed(spark, folder)
+    root = f"{_lake(spark, folder)}/stream"
+    bronze = f"{root}/bronze"
+    for query in start_bronze_ingestion(read_event_stream(spark, feed, 2000), schema, bronze,
+                                        f"{root}/quarantine", f"{root}/_checkpoints"):
+        query.awaitTermination()
+    return read_table(spark, bronze).select(*BRONZE_COLUMNS)
+
+
+def _window_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.streaming.ingest import (
+        decoded_stream, latest_window_versions, read_event_stream, start_window_monitor,
+        window_stats_stream)
+    feed, schema = _staged_feed(spark, folder)
+    root = f"{_lake(spark, folder)}/stream"
+    events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
+        F.col("reason").isNull())
+    out = f"{root}/window_monitor"
+    query = start_window_monitor(window_stats_stream(events), sink="table", path=out,
+                                 checkpoint=f"{root}/_checkpoints/window_monitor")
+    query.awaitTermination()
+    return latest_window_versions(read_table(spark, out))
+
+
+def stream_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return _window_monitor(spark, folder)
+
+
+def enrich_stream_with_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the decoded events against the monitor's final window statistics."""
+    from fraudlake.streaming.ingest import decoded_stream, enrich_with_windows, read_event_stream
+    stats = _window_monitor(spark, folder)
+    feed, schema = _staged_feed(spark, folder)
+    root = f"{_lake(spark, folder)}/stream"
+    events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
+        F.col("reason").isNull())
+    out = f"{root}/enriched"
+    query = (enrich_with_windows(events, stats).writeStream.format("parquet")
+             .option("checkpointLocation", f"{root}/_checkpoints/enriched")
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    return read_table(spark, out)
+
+
+def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.streaming.ingest import decoded_stream, read_event_stream, start_dedup
+    feed, schema = _staged_feed(spark, folder)
+    root = f"{_lake(spark, folder)}/stream"
+    events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
+        F.col("reason").isNull())
+    out = f"{root}/deduplicated"
+    start_dedup(events, out, f"{root}/_checkpoints/deduplicated").awaitTermination()
+    from fraudlake.schema import TXN_COLUMNS
+    return read_table(spark, out).select(*TXN_COLUMNS)
