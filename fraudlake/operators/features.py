@@ -189,26 +189,41 @@ def with_movement(hist: DataFrame) -> DataFrame:
                             .otherwise(F.lit(0.0))))
 
 
-def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = True) -> DataFrame:
-    """The Gold feature table: one row per Silver row, nine features in model order."""
+def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = True,
+                  point_in_time: bool = False, with_label: bool = False) -> DataFrame:
+    """The Gold feature table: one row per Silver row, nine features in model order.
+
+    With ``point_in_time`` the z-score and the merchant fraud rate use only
+    strictly earlier rows (for training); otherwise they use the whole
+    history, as the Gold table does.
+    """
     hist = with_movement(customer_history(silver, bucket_ms))
-    rates = merchant_label_rate(silver)
-    extra = silver.select("txn_id", "merchant_id", "device_id")
-    full = (hist.join(extra, "txn_id")
-                .join(rates, "merchant_id", "left"))
-    r = (lambda c, d: F.round(c, d)) if rounded else (lambda c, d: c)
+    extra = silver.select("txn_id", "merchant_id", "device_id", "is_fraud")
+    full = hist.join(extra, "txn_id")
+    if point_in_time:
+        z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
+        full = (full.join(earlier_label_rate(silver, "merchant_id", bucket_ms), "txn_id")
+                    .withColumn("merchant_fraud_rate", F.col("rate_before")))
+    else:
+        z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
+                   F.col("cust_n"))
+        full = full.join(merchant_label_rate(silver), "merchant_id", "left")
+
+    def r(c: Column, d: int) -> Column:
+        return F.round(c, d) if rounded else c
+
     return full.select(
         "txn_id", "customer_id", "event_ts",
         r(log_amount("amount"), 4).alias("log_amount"),
         F.col("count_5m").alias("txn_count_5m"),
         F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"),
-        r(zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
-                 F.col("cust_n")), 4).alias("amount_z"),
+        r(z, 4).alias("amount_z"),
         r(F.col("geo_distance_km"), 2).alias("geo_distance_km"),
         r(F.col("geo_speed_kmh"), 2).alias("geo_speed_kmh"),
         r(F.col("merchant_fraud_rate"), 4).alias("merchant_fraud_rate"),
         new_device("device_id").alias("new_device"),
         odd_hour("event_ts").alias("odd_hour"),
+        *(["is_fraud"] if with_label else []),
     )
 
 
@@ -420,3 +435,18 @@ SELECT customer_id, make_timestamp(start_ms * 1000) AS window_start,
   stddev_samp(CAST(amount AS DOUBLE)) AS amount_stddev
 FROM w GROUP BY 1, 2, 3
 """
+
+REFRESH_GOLD_SQL = HISTORY_CTE + """,
+chosen AS (
+  SELECT txn_id, probability FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY scored_at DESC, score_id DESC) AS rn
+    FROM model_scores WHERE probability IS NOT NULL) WHERE rn = 1),
+alerts AS (SELECT s.customer_id FROM silver s JOIN chosen c USING (txn_id)
+           WHERE c.probability >= 0.55)
+SELECT (SELECT count(*) FROM gold) AS feature_rows,
+       (SELECT count(*) FROM alerts) AS alert_rows,
+       CAST(30 AS BIGINT) AS daily_rows,
+       (SELECT count(*) FROM gold WHERE geo_speed_kmh > 900) AS impossible_travel_rows,
+       (SELECT count(*) FROM (SELECT customer_id FROM alerts GROUP BY 1 HAVING count(*) >= 3))
+         AS repeat_customers
+"""

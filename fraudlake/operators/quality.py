@@ -235,3 +235,10 @@ SELECT txn_id, make_timestamp(event_time_ms * 1000) AS event_ts, customer_id, me
        CAST(make_timestamp(event_time_ms * 1000) AS DATE) AS event_date
 FROM txn_events
 """
+
+EXPORT_HISTORY_SQL = SILVER_CTE + """
+SELECT txn_id, epoch_ms(event_ts) AS event_time_ms, customer_id, merchant_id, terminal_id,
+       channel, card_hash, CAST(amount AS DOUBLE) AS amount, currency, mcc, card_present,
+       country, lat, lon, device_id, source_ip, is_fraud
+FROM silver
+"""

@@ -417,3 +417,118 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     start_dedup(events, out, f"{root}/_checkpoints/deduplicated").awaitTermination()
     from fraudlake.schema import TXN_COLUMNS
     return read_table(spark, out).select(*TXN_COLUMNS)
+
+
+# ------------------------------------------------------------------ sampling and model
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.sampling import labelled
+    return labelled(_inputs(spark, folder).silver()).select("txn_id", "is_fraud")
+
+
+def undersample_majority(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.sampling import undersample_majority as undersample
+    return undersample(_labelled(spark, folder), 9.0, 42).select("txn_id", "is_fraud")
+
+
+def rebalance_classes(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.sampling import rebalance
+    return rebalance(_labelled(spark, folder), 9.0, 42).select("txn_id", "is_fraud")
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.sampling import class_weights as weights
+    return weights(_labelled(spark, folder)).select("txn_id", "is_fraud", "weight")
+
+
+def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.sampling import stratified_holdout as holdout
+    return holdout(_labelled(spark, folder), 0.2, 42).select("txn_id", "is_fraud", "split")
+
+
+def _model_path(spark: SparkSession, folder: str) -> str:
+    return f"{_lake(spark, folder)}/models/fraud_gbt"
+
+
+def _train(spark: SparkSession, folder: str):
+    from fraudlake.operators.features import feature_table
+    from fraudlake.operators.model import save_model, train_model
+    silver = _inputs(spark, folder).silver()
+    feats = feature_table(silver, point_in_time=True, with_label=True)
+    result, _ = train_model(feats)
+    save_model(result.model, _model_path(spark, folder))
+    return result
+
+
+def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate on the held-out part and save the classifier; one summary row."""
+    r = _train(spark, folder)
+    return spark.createDataFrame(
+        [(r.train_rows, r.test_rows, r.test_frauds, r.auc_pr, r.auc_roc)],
+        "train_rows bigint, test_rows bigint, test_frauds bigint, auc_pr double, auc_roc double")
+
+
+def _saved_model(spark: SparkSession, folder: str):
+    from fraudlake.operators.model import load_model
+    from fraudlake.sources.tables import path_exists
+    path = _model_path(spark, folder)
+    if not path_exists(spark, f"{path}/metadata"):
+        _train(spark, folder)
+    return load_model(path)
+
+
+def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the Gold features with the saved classifier."""
+    from fraudlake.operators.model import score
+    return score(_saved_model(spark, folder), _features(spark, folder)).select(
+        "txn_id", "probability", "prediction")
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the model, load it back and score the Gold features with both copies.
+
+    The feature vector is assembled once; both fitted tree ensembles read it in
+    the same pass, so the two probabilities are compared without a join.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from fraudlake.operators.model import fill_features, load_model, save_model
+    model = _saved_model(spark, folder)
+    copy_path = f"{_lake(spark, folder)}/models/fraud_gbt_roundtrip"
+    save_model(model, copy_path)
+    loaded = load_model(copy_path)
+    vectors = model.stages[0].transform(fill_features(_features(spark, folder)))
+    first = (model.stages[-1].transform(vectors)
+             .select("txn_id", "features", vector_to_array("probability")[1].alias("p1")))
+    second = loaded.stages[-1].transform(first)
+    return second.select("txn_id", F.col("p1").alias("probability"),
+                         vector_to_array("probability")[1].alias("probability_loaded"))
+
+
+def _scored_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    return (_inputs(spark, folder).scored_silver()
+            .filter(F.col("is_fraud").isNotNull() & F.col("probability").isNotNull()))
+
+
+def auc_pr(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.evaluation import auc_pr as area
+    return area(_scored_labelled(spark, folder))
+
+
+def auc_roc(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.evaluation import auc_roc as area
+    return area(_scored_labelled(spark, folder))
+
+
+def auc_pr_binned(spark: SparkSession, folder: str) -> DataFrame:
+    from fraudlake.operators.evaluation import auc_pr_binned as area
+    return area(_scored_labelled(spark, folder), 1000)
+
+
+def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Silver, rebuild every Gold table from it and return the counts."""
+    from fraudlake.plans.gold import refresh_gold as refresh
+    silver = build_silver(spark, folder)
+    counts = refresh(spark, silver, _inputs(spark, folder).scores(), _lake(spark, folder),
+                     AS_OF, ALERT_THRESHOLD)
+    cols = ["feature_rows", "alert_rows", "daily_rows", "impossible_travel_rows", "repeat_customers"]
+    return spark.createDataFrame([tuple(counts[c] for c in cols)],
+                                 ", ".join(f"{c} bigint" for c in cols))
