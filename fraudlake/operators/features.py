@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.columns import haversine_km, log_amount, new_device, odd_hour, utc_date
+from fraudlake.operators.joins import checked_broadcast
+from fraudlake.operators.quality import SILVER_CTE as _SILVER_CTE
 
 DAY_MS = 86_400_000
 COUNT_WINDOW_MS = 300_000
@@ -40,23 +42,30 @@ def _ms() -> Column:
 
 
 def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
-                     lookback_ms: int = SUM_WINDOW_MS) -> DataFrame:
+                     lookback_ms: int = SUM_WINDOW_MS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per Silver row: previous event, trailing frames and strictly-earlier sums.
 
     Columns added: ``prev_ms, prev_lat, prev_lon`` (previous row by (event_ts,
     txn_id)), ``count_5m``, ``sum_60m`` (decimal), ``before_n, before_s1,
     before_s2`` (count, sum and sum of squares of the customer's amounts
     strictly before, exact decimals) and the customer's whole-history
-    ``cust_n, cust_mean, cust_std``.
+    ``cust_n, cust_mean, cust_std``; ``carry`` names further Silver columns
+    to pass through.  Every branch starts from the same projection of
+    ``silver``, so Spark computes (or scans) it once and reuses the exchange.
     """
     if bucket_ms < lookback_ms:
         raise ValueError("bucket_ms must be at least lookback_ms")
     amount = F.col("amount")
+    carry = tuple(c for c in carry if c not in ("txn_id", "customer_id", "event_ts", "amount",
+                                                "lat", "lon"))
     home = silver.select(
-        "txn_id", "customer_id", "event_ts", "amount", "lat", "lon",
+        "txn_id", "customer_id", "event_ts", "amount", "lat", "lon", *carry,
         _ms().alias("_ms"), F.floor(_ms() / F.lit(bucket_ms)).alias("_b"),
         F.lit(False).alias("_ctx"))
+    # context rows only feed the frames; carried columns are blanked to keep them narrow
     context = (home.filter(F.col("_ms") >= (F.col("_b") + 1) * bucket_ms - lookback_ms)
+                   .select(*[F.lit(None).cast(home.schema[c].dataType).alias(c)
+                             if c in carry else F.col(c) for c in home.columns])
                    .withColumn("_b", F.col("_b") + 1)
                    .withColumn("_ctx", F.lit(True)))
     rows = home.unionByName(context)
@@ -81,11 +90,11 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
          .alias("_w_s2"),
     ).filter(own)
 
-    summary = _bucket_summary(home, silver)
+    summary = _bucket_summary(framed)
     joined = framed.join(summary, ["customer_id", "_b"], "left")
     first_in_bucket = F.col("_lag_ms").isNull()
     return joined.select(
-        "txn_id", "customer_id", "event_ts", "amount", "lat", "lon",
+        "txn_id", "customer_id", "event_ts", "amount", "lat", "lon", *carry,
         F.col("_ms").alias("ts_ms"),
         F.when(first_in_bucket, F.col("_prev")["ms"]).otherwise(F.col("_lag_ms")).alias("prev_ms"),
         F.when(first_in_bucket, F.col("_prev")["lat"]).otherwise(F.col("_lag_lat")).alias("prev_lat"),
@@ -95,32 +104,57 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
         (F.coalesce("_w_n", F.lit(0)) + F.coalesce("_c_n", F.lit(0))).alias("before_n"),
         (F.coalesce("_w_s1", F.lit(0)) + F.coalesce("_c_s1", F.lit(0))).alias("before_s1"),
         (F.coalesce("_w_s2", F.lit(0)) + F.coalesce("_c_s2", F.lit(0))).alias("before_s2"),
-        "cust_n", "cust_mean", "cust_std",
+        F.col("_t_n").alias("cust_n"),
+        (F.col("_t_s1").cast("double") / F.col("_t_n").cast("double")).alias("cust_mean"),
+        sample_std(F.col("_t_n"), F.col("_t_s1"), F.col("_t_s2")).alias("cust_std"),
     )
 
 
-def _bucket_summary(home: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per (customer, bucket): the previous bucket's last row and earlier-bucket sums."""
+def _bucket_summary(framed: DataFrame) -> DataFrame:
+    """Per (customer, bucket): the previous bucket's last row, sums over earlier
+    buckets and over the whole history.
+
+    The rows are already partitioned by (customer, bucket), so the first
+    aggregation needs no shuffle; the per-customer window then runs over at
+    most one row per bucket.
+    """
     amount = F.col("amount")
-    per_bucket = home.groupBy("customer_id", "_b").agg(
+    per_bucket = framed.groupBy("customer_id", "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(amount).alias("_s1"),
         F.sum((amount * amount).cast(MONEY_SUM)).alias("_s2"),
         F.max(F.struct(F.col("_ms").alias("ms"), F.col("txn_id").alias("id"),
                        F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("_last"))
-    cust = silver.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("cust_n"),
-        F.avg(amount.cast("double")).alias("cust_mean"),
-        F.stddev_samp(amount.cast("double")).alias("cust_std"))
     w = Window.partitionBy("customer_id").orderBy("_b")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    chained = per_bucket.select(
+    whole = Window.partitionBy("customer_id")
+    return per_bucket.select(
         "customer_id", "_b",
         F.lag("_last").over(w).alias("_prev"),
         F.sum("_n").over(before).alias("_c_n"),
         F.sum("_s1").over(before).alias("_c_s1"),
-        F.sum("_s2").over(before).alias("_c_s2"))
-    return chained.join(cust, "customer_id", "left")
+        F.sum("_s2").over(before).alias("_c_s2"),
+        F.sum("_n").over(whole).alias("_t_n"),
+        F.sum("_s1").over(whole).alias("_t_s1"),
+        F.sum("_s2").over(whole).alias("_t_s2"))
+
+
+def spread_numerator(n: Column, s1: Column, s2: Column) -> Column:
+    """n * sum(x^2) - sum(x)^2 in exact decimal arithmetic (null on overflow)."""
+    return F.try_subtract(F.try_multiply(n.cast("decimal(20,0)"), s2), F.try_multiply(s1, s1))
+
+
+def sample_std(n: Column, s1: Column, s2: Column) -> Column:
+    """Sample standard deviation from count, sum and sum of squares; null for n < 2.
+
+    The numerator is exact, so equal values give exactly 0; should it
+    overflow, the double formula is used instead.
+    """
+    num = spread_numerator(n, s1, s2)
+    num_d = F.coalesce(num.cast("double"),
+                       n.cast("double") * s2.cast("double") - s1.cast("double") * s1.cast("double"))
+    var = num_d / (n.cast("double") * (n - 1).cast("double"))
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
 def earlier_label_rate(silver: DataFrame, key: str = "merchant_id",
@@ -165,15 +199,13 @@ def zscore(x: Column, mean: Column, std: Column, n: Column) -> Column:
 def pit_zscore(amount: Column, n: Column, s1: Column, s2: Column) -> Column:
     """z-score against strictly earlier amounts from exact decimal sums.
 
-    n*s2 - s1^2 is computed exactly in decimal, so equal amounts give a zero
-    spread and a zero score; fewer than two earlier rows give 0.
+    Equal earlier amounts give a zero spread and a zero score; fewer than two
+    earlier rows give 0.
     """
-    num = F.try_subtract(F.try_multiply(n.cast("decimal(20,0)"), s2), F.try_multiply(s1, s1))
-    var = num.cast("double") / (n.cast("double") * (n - 1).cast("double"))
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    std = sample_std(n, s1, s2)
     mean = s1.cast("double") / n.cast("double")
     return (F.when(n < 2, F.lit(0.0))
-            .when(num == 0, F.lit(0.0))
+            .when(std == 0, F.lit(0.0))
             .otherwise((amount.cast("double") - mean) / (std + F.lit(0.001))))
 
 
@@ -197,9 +229,8 @@ def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = Tr
     strictly earlier rows (for training); otherwise they use the whole
     history, as the Gold table does.
     """
-    hist = with_movement(customer_history(silver, bucket_ms))
-    extra = silver.select("txn_id", "merchant_id", "device_id", "is_fraud")
-    full = hist.join(extra, "txn_id")
+    full = with_movement(customer_history(silver, bucket_ms,
+                                          carry=("merchant_id", "device_id", "is_fraud")))
     if point_in_time:
         z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
         full = (full.join(earlier_label_rate(silver, "merchant_id", bucket_ms), "txn_id")
@@ -207,7 +238,7 @@ def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = Tr
     else:
         z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
                    F.col("cust_n"))
-        full = full.join(merchant_label_rate(silver), "merchant_id", "left")
+        full = full.join(checked_broadcast(merchant_label_rate(silver)), "merchant_id", "left")
 
     def r(c: Column, d: int) -> Column:
         return F.round(c, d) if rounded else c
@@ -273,10 +304,12 @@ def customer_window_stats(df: DataFrame, size: str = "5 minutes", slide: str = "
                       "amount_mean", "amount_stddev"))
 
 
-def burst_customers(hist: DataFrame, silver: DataFrame, min_count: int = 3) -> DataFrame:
-    """Customers with rows whose 5-minute count reaches ``min_count``."""
-    bursts = (hist.filter(F.col("count_5m") >= min_count)
-                  .join(silver.select("txn_id", "is_fraud"), "txn_id"))
+def burst_customers(hist: DataFrame, min_count: int = 3) -> DataFrame:
+    """Customers with rows whose 5-minute count reaches ``min_count``.
+
+    ``hist`` is ``customer_history`` carrying ``is_fraud``.
+    """
+    bursts = hist.filter(F.col("count_5m") >= min_count)
     return (bursts.groupBy("customer_id")
                   .agg(F.count(F.lit(1)).alias("burst_rows"),
                        F.max("count_5m").cast("int").alias("max_count_5m"),
@@ -307,7 +340,6 @@ def impossible_travel(features: DataFrame, max_kmh: float = 900.0) -> DataFrame:
 # ------------------------------------------------------------------ oracle SQL
 # DuckDB statements over the ``txn_events`` view, with plain (unbucketed)
 # windows over each customer's whole history.
-from fraudlake.operators.quality import SILVER_CTE as _SILVER_CTE
 
 HISTORY_CTE = _SILVER_CTE + """,
 hist AS (

@@ -14,7 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.operators.quality import build_silver
-from fraudlake.schema import MERCHANT_SCHEMA, MESSAGE_SCHEMA, RAW_HISTORY_SCHEMA, SCORE_SCHEMA
+from fraudlake.schema import (
+    MERCHANT_SCHEMA, MESSAGE_SCHEMA, RAW_HISTORY_SCHEMA, SCORE_SCHEMA, SILVER_COLUMNS,
+)
+from fraudlake.session import checkpoint_dir
 from fraudlake.sources.history import read_transactions, to_bronze
 from fraudlake.sources.scores import with_chosen_score
 from fraudlake.sources.tables import read_input
@@ -22,8 +25,15 @@ from fraudlake.sources.tables import read_input
 
 @dataclass
 class Inputs:
+    """Input tables of one data set.
+
+    ``silver_path`` points at a stored Silver table (as ``build_silver``
+    writes it); without it, Silver is derived from the raw history.
+    """
+
     spark: SparkSession
     folder: str
+    silver_path: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -34,8 +44,19 @@ class Inputs:
     def bronze(self) -> DataFrame:
         return to_bronze(self.raw_history())
 
-    def silver(self) -> DataFrame:
-        return build_silver(self.bronze())[0]
+    def silver(self, materialize: bool = False) -> DataFrame:
+        """Silver rows; ``materialize`` writes them once to the checkpoint folder.
+
+        Jobs that read Silver in several branches materialize it, so the
+        deduplication shuffle runs once and every branch scans the result.
+        """
+        if self.silver_path:
+            return self.spark.read.parquet(self.silver_path).select(*SILVER_COLUMNS)
+        silver = build_silver(self.bronze())[0]
+        if materialize:
+            checkpoint_dir(self.spark)
+            silver = silver.checkpoint(eager=True)
+        return silver
 
     def rejected(self) -> DataFrame:
         return build_silver(self.bronze())[1]

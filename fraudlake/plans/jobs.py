@@ -196,7 +196,7 @@ def inject_fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def _history(spark: SparkSession, folder: str):
     from fraudlake.operators.features import customer_history, with_movement
     silver = _inputs(spark, folder).silver()
-    return silver, with_movement(customer_history(silver))
+    return silver, with_movement(customer_history(silver, carry=("is_fraud",)))
 
 
 def previous_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,12 +243,12 @@ def merchant_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.features import point_in_time_features as pit
-    return pit(_inputs(spark, folder).silver())
+    return pit(_inputs(spark, folder).silver(materialize=True))
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.features import feature_table
-    return feature_table(_inputs(spark, folder).silver())
+    return feature_table(_inputs(spark, folder).silver(materialize=True))
 
 
 def build_gold_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +273,8 @@ def customer_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def burst_customers(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.features import burst_customers as bursts
-    silver, hist = _history(spark, folder)
-    return bursts(hist, silver, 3)
+    _, hist = _history(spark, folder)
+    return bursts(hist, 3)
 
 
 def feature_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,7 +452,7 @@ def _model_path(spark: SparkSession, folder: str) -> str:
 def _train(spark: SparkSession, folder: str):
     from fraudlake.operators.features import feature_table
     from fraudlake.operators.model import save_model, train_model
-    silver = _inputs(spark, folder).silver()
+    silver = _inputs(spark, folder).silver(materialize=True)
     feats = feature_table(silver, point_in_time=True, with_label=True)
     result, _ = train_model(feats)
     save_model(result.model, _model_path(spark, folder))

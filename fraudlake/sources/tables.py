@@ -33,7 +33,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     The count is observed while writing, so it costs no extra pass.
     """
     obs = Observation(f"rows:{path}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        # cluster rows by the partition columns: each task then writes a few
+        # partition folders instead of one small file into every folder
+        observed = observed.repartitionByRange(*partition_by)
+    writer = observed.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
