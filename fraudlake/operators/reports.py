@@ -36,6 +36,16 @@ def within_last_days(df: DataFrame, column: str, as_of: str, days: int) -> DataF
     return df.filter(cond)
 
 
+def filter_by_label(df: DataFrame, fraud: bool) -> DataFrame:
+    """The fraudulent (or legitimate) rows; a null label is in neither."""
+    return df.filter(F.col("is_fraud") == F.lit(fraud))
+
+
+def top_k(df: DataFrame, by: list, k: int = 10, tie_break: list | None = None) -> DataFrame:
+    """The k first rows by ``by`` (then ``tie_break``), planned as a top-k, not a sort."""
+    return df.orderBy(*by, *(tie_break or [])).limit(k)
+
+
 def fraud_rate_by_category(silver: DataFrame, merchants: DataFrame, as_of: str,
                            days: int = 365) -> DataFrame:
     """Report 1: per master MCC, transactions, frauds and rate in percent (3 decimals)."""
