@@ -41,8 +41,32 @@ def _ms() -> Column:
     return F.unix_millis("event_ts")
 
 
+# A customer is hot when it holds more than HOT_SHARE of all rows and more than
+# HOT_MIN_ROWS rows; hot customers get buckets as short as the longest frame.
+HOT_SHARE = 0.001
+HOT_MIN_ROWS = 100_000
+HOT_BUCKET_MS = SUM_WINDOW_MS
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
+             min_rows: int = HOT_MIN_ROWS) -> list:
+    """Keys holding more than ``share`` of all rows (and ``min_rows``).
+
+    There are at most 1 / share of them, which makes the list safe to ship to
+    every task.  Two small jobs: the row count, then the distributed top of
+    the per-key counts (combined map-side).
+    """
+    total = df.count()
+    limit = int(1 / share) + 1
+    top = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .orderBy(F.col("_n").desc()).limit(limit).collect())
+    return [r[key] for r in top if r["_n"] > max(share * total, min_rows)]
+
+
 def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
-                     lookback_ms: int = SUM_WINDOW_MS, carry: tuple[str, ...] = ()) -> DataFrame:
+                     lookback_ms: int = SUM_WINDOW_MS, carry: tuple[str, ...] = (),
+                     hot_share: float | None = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS,
+                     hot_bucket_ms: int = HOT_BUCKET_MS) -> DataFrame:
     """Per Silver row: previous event, trailing frames and strictly-earlier sums.
 
     Columns added: ``prev_ms, prev_lat, prev_lon`` (previous row by (event_ts,
@@ -52,18 +76,26 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
     ``cust_n, cust_mean, cust_std``; ``carry`` names further Silver columns
     to pass through.  Every branch starts from the same projection of
     ``silver``, so Spark computes (or scans) it once and reuses the exchange.
+
+    Customers holding more than ``hot_share`` of all rows (and more than
+    ``hot_min_rows``) get buckets of ``hot_bucket_ms`` instead, so even a
+    customer with a third of the table is spread over thousands of tasks;
+    ``hot_share=None`` skips the check.
     """
-    if bucket_ms < lookback_ms:
-        raise ValueError("bucket_ms must be at least lookback_ms")
+    if min(bucket_ms, hot_bucket_ms) < lookback_ms:
+        raise ValueError("bucket lengths must be at least lookback_ms")
+    hot = hot_keys(silver, "customer_id", hot_share, hot_min_rows) if hot_share else []
+    length = (F.when(F.col("customer_id").isin(hot), F.lit(hot_bucket_ms))
+              .otherwise(F.lit(bucket_ms)) if hot else F.lit(bucket_ms))
     amount = F.col("amount")
     carry = tuple(c for c in carry if c not in ("txn_id", "customer_id", "event_ts", "amount",
                                                 "lat", "lon"))
     home = silver.select(
         "txn_id", "customer_id", "event_ts", "amount", "lat", "lon", *carry,
-        _ms().alias("_ms"), F.floor(_ms() / F.lit(bucket_ms)).alias("_b"),
+        _ms().alias("_ms"), F.floor(_ms() / length).alias("_b"),
         F.lit(False).alias("_ctx"))
     # context rows only feed the frames; carried columns are blanked to keep them narrow
-    context = (home.filter(F.col("_ms") >= (F.col("_b") + 1) * bucket_ms - lookback_ms)
+    context = (home.filter(F.col("_ms") >= (F.col("_b") + 1) * length - lookback_ms)
                    .select(*[F.lit(None).cast(home.schema[c].dataType).alias(c)
                              if c in carry else F.col(c) for c in home.columns])
                    .withColumn("_b", F.col("_b") + 1)
@@ -158,7 +190,7 @@ def sample_std(n: Column, s1: Column, s2: Column) -> Column:
 
 
 def earlier_label_rate(silver: DataFrame, key: str = "merchant_id",
-                       bucket_ms: int = DAY_MS) -> DataFrame:
+                       bucket_ms: int = 3_600_000) -> DataFrame:
     """Per row: mean 0/1 label of the key's strictly earlier rows with a label (0 if none)."""
     ms = _ms()
     rows = silver.select("txn_id", key, ms.alias("_ms"),
@@ -233,7 +265,7 @@ def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = Tr
                                           carry=("merchant_id", "device_id", "is_fraud")))
     if point_in_time:
         z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
-        full = (full.join(earlier_label_rate(silver, "merchant_id", bucket_ms), "txn_id")
+        full = (full.join(earlier_label_rate(silver, "merchant_id"), "txn_id")
                     .withColumn("merchant_fraud_rate", F.col("rate_before")))
     else:
         z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
@@ -262,7 +294,7 @@ def point_in_time_features(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFr
     """Leak-free z-score and merchant fraud rate from strictly earlier rows only."""
     hist = customer_history(silver, bucket_ms)
     z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
-    rate = earlier_label_rate(silver, "merchant_id", bucket_ms)
+    rate = earlier_label_rate(silver, "merchant_id")
     return (hist.select("txn_id", z.alias("amount_z_pit"))
                 .join(rate, "txn_id")
                 .select("txn_id", "amount_z_pit",
