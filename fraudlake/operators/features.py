@@ -24,7 +24,7 @@ windows for any bucket length not shorter than the lookback.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.columns import haversine_km, log_amount, new_device, odd_hour, utc_date
@@ -53,13 +53,15 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     """Keys holding more than ``share`` of all rows (and ``min_rows``).
 
     There are at most 1 / share of them, which makes the list safe to ship to
-    every task.  Two small jobs: the row count, then the distributed top of
-    the per-key counts (combined map-side).
+    every task.  One job: the distributed top of the per-key counts (combined
+    map-side), with the total observed on the way.
     """
-    total = df.count()
     limit = int(1 / share) + 1
-    top = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .orderBy(F.col("_n").desc()).limit(limit).collect())
+    obs = Observation("rows_per_key")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = (counts.observe(obs, F.sum("_n").alias("total"))
+                 .orderBy(F.col("_n").desc()).limit(limit).collect())
+    total = obs.get["total"] or 0
     return [r[key] for r in top if r["_n"] > max(share * total, min_rows)]
 
 
@@ -270,7 +272,8 @@ def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = Tr
     else:
         z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
                    F.col("cust_n"))
-        full = full.join(checked_broadcast(merchant_label_rate(silver)), "merchant_id", "left")
+        rates = checked_broadcast(merchant_label_rate(silver), materialize=True)
+        full = full.join(rates, "merchant_id", "left")
 
     def r(c: Column, d: int) -> Column:
         return F.round(c, d) if rounded else c

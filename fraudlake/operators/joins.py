@@ -16,8 +16,18 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged."""
+def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      materialize: bool = False) -> DataFrame:
+    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    ``materialize`` first checkpoints a derived dimension (an aggregate of a
+    fact table), so counting it and joining it do not compute it twice.
+    """
+    if materialize:
+        from fraudlake.session import checkpoint_dir
+
+        checkpoint_dir(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 

@@ -36,10 +36,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         # cluster rows by the partition columns, so each task writes a few
-        # partition folders instead of a small file into every folder; the
-        # row's other columns split a large partition value over many tasks
-        others = [c for c in df.columns if c not in partition_by][:1]
-        observed = observed.repartitionByRange(*partition_by, *others)
+        # partition folders instead of a small file into every folder;
+        # adaptive execution splits a large partition value into
+        # advisory-size tasks and merges small ones
+        observed = observed.hint("rebalance", *partition_by)
     writer = observed.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
