@@ -127,25 +127,32 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
                     quarantine_path: str | None = None) -> dict[str, int]:
     """Upsert a batch of Bronze-shaped rows into the Silver table at ``silver_path``.
 
-    Only event-date partitions that gain or lose a row are rewritten (dynamic
-    partition overwrite).  A batch row wins when it is absent from Silver or
-    precedes the stored row in the keep order, so merging the same batch again
-    finds no winner and writes nothing.  Returns counts of the batch's winners,
+    A batch row wins when its txn_id is absent from Silver or it precedes the
+    stored row in the keep order, so merging the same batch again finds no
+    winner and writes nothing.  Only event-date partitions that gain or lose
+    a row are rewritten (dynamic partition overwrite).  The batch side (its
+    ids, the winners, the touched dates) is broadcast when its checked size
+    allows, so the stored table is scanned, never shuffled, and the date
+    filter prunes its partitions.  Returns counts of the batch's winners,
     rewritten partitions and rejected rows.
     """
+    from fraudlake.operators.joins import checked_broadcast
     from fraudlake.session import checkpoint_dir
+    from fraudlake.sources.tables import write_table
 
     checkpoint_dir(spark)
     batch_checked = check_rows(batch_bronze)
-    rejected = batch_checked.filter(F.col("reason").isNotNull())
     n_rejected = 0
     if quarantine_path:
-        from fraudlake.sources.tables import write_table
-        n_rejected = write_table(rejected, quarantine_path)
-    batch = keep_first(batch_checked.filter(F.col("reason").isNull()).drop("reason"))
+        n_rejected = write_table(batch_checked.filter(F.col("reason").isNotNull()), quarantine_path)
+    batch = (keep_first(batch_checked.filter(F.col("reason").isNull()).drop("reason"))
+             .checkpoint(eager=True))
 
     existing = spark.read.parquet(silver_path)
-    stored = existing.select("txn_id", _keep_struct().alias("_old"), F.col("event_date").alias("_old_date"))
+    ids = checked_broadcast(batch.select("txn_id"))
+    stored = (existing.join(ids, "txn_id", "left_semi")
+                      .select("txn_id", _keep_struct().alias("_old"),
+                              F.col("event_date").alias("_old_date")))
     winners = (batch.join(stored, "txn_id", "left")
                     .filter(F.col("_old").isNull() | (_keep_struct() < F.col("_old")))
                     .checkpoint(eager=True))
@@ -153,19 +160,19 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     if n_winners == 0:
         return {"winners": 0, "partitions": 0, "rejected": n_rejected}
 
-    dates = (winners.select(F.col("event_date").alias("d"))
-             .union(winners.select(F.col("_old_date").alias("d")))
-             .filter(F.col("d").isNotNull()).distinct())
-    touched = existing.join(dates.withColumnRenamed("d", "event_date"), "event_date", "left_semi")
-    keep = touched.join(winners.select("txn_id"), "txn_id", "left_anti")
+    dates = (winners.select(F.col("event_date").alias("event_date"))
+             .union(winners.select(F.col("_old_date").alias("event_date")))
+             .filter(F.col("event_date").isNotNull()).distinct()
+             .checkpoint(eager=True))
+    touched = existing.join(checked_broadcast(dates), "event_date", "left_semi")
+    keep = touched.join(checked_broadcast(winners.select("txn_id")), "txn_id", "left_anti")
     rebuilt = (keep.select(*SILVER_COLUMNS)
                .unionByName(winners.select(*SILVER_COLUMNS))
                .checkpoint(eager=True))
-    n_parts = dates.count()
-    (rebuilt.write.mode("overwrite")
+    (rebuilt.hint("rebalance", "event_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date").parquet(silver_path))
-    return {"winners": n_winners, "partitions": n_parts, "rejected": n_rejected}
+    return {"winners": n_winners, "partitions": dates.count(), "rejected": n_rejected}
 
 
 # ------------------------------------------------------------------ oracle SQL

@@ -153,8 +153,13 @@ def txn_mcc_mismatch(silver: DataFrame, merchants: DataFrame) -> DataFrame:
                   .select("txn_id", "merchant_id", "txn_mcc", "master_mccs"))
 
 
-def approx_customers_per_merchant(silver: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """Approximate distinct customers (HyperLogLog++) per merchant and UTC month."""
+def approx_customers_per_merchant(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct customers (HyperLogLog++) per merchant and UTC month.
+
+    A 1% relative standard error keeps even small counts (where two values
+    sharing a register would show) well inside a 15% tolerance, at 16 KB of
+    sketch per group.
+    """
     return (silver.groupBy("merchant_id", utc_month_start("event_ts").alias("month"))
                   .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
                        F.count(F.lit(1)).alias("transactions")))
@@ -170,7 +175,7 @@ def amount_quantiles_by_mcc(silver: DataFrame, accuracy: int = 10_000) -> DataFr
                             for i, name in enumerate(["p50", "p95", "p99"])]))
 
 
-def approx_daily_distinct_cards(silver: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_daily_distinct_cards(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC event date: transactions and approximate distinct cards and devices."""
     return (silver.groupBy("event_date")
                   .agg(F.count(F.lit(1)).alias("transactions"),
