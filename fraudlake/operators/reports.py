@@ -46,6 +46,11 @@ def top_k(df: DataFrame, by: list, k: int = 10, tie_break: list | None = None) -
     return df.orderBy(*by, *(tie_break or [])).limit(k)
 
 
+def distinct_customers(txns: DataFrame) -> DataFrame:
+    """One row per customer id."""
+    return txns.select("customer_id").distinct()
+
+
 def fraud_rate_by_category(silver: DataFrame, merchants: DataFrame, as_of: str,
                            days: int = 365) -> DataFrame:
     """Report 1: per master MCC, transactions, frauds and rate in percent (3 decimals)."""

@@ -212,3 +212,34 @@ def test_stream_dedup_drops_retries(spark, scratch_dir):
     assert got.select("txn_id").distinct().count() == decoded.select("txn_id").distinct().count()
     assert got.count() == got.select("txn_id").distinct().count()
     assert got.select(*TXN_COLUMNS).subtract(decoded.select(*TXN_COLUMNS)).count() == 0
+
+
+def test_layers_are_created_once_and_registered(spark, scratch_dir):
+    from fraudlake.sources.tables import create_layers, register_tables, write_tables
+    root = os.path.join(scratch_dir, "lake")
+    first = create_layers(spark, root)
+    assert create_layers(spark, root) == first
+    assert "gold.alerts" in first and spark.catalog.tableExists("silver.transactions")
+    counts = write_tables({"alerts": spark.createDataFrame(
+        [("a", "t", "c", None, 0.9, "ALTO")],
+        "alert_id string, txn_id string, customer_id string, alert_ts timestamp, "
+        "probability double, risk_tier string")}, root)
+    assert counts == {"alerts": 1}
+    missing = register_tables(spark, root, {"alertas": "gold/alerts", "nada": "gold/none"})
+    assert missing == ["nada"] and spark.table("alertas").count() == 1
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+
+
+def test_run_ingestion_starts_all_queries(spark, scratch_dir):
+    messages, schema = _feed(spark, data_dir("sf0.001"))
+    feed = os.path.join(scratch_dir, "feed")
+    stage_feed(messages, feed, 500)
+    root = os.path.join(scratch_dir, "stream")
+    queries = ingest.run_ingestion(spark, feed, schema, root)
+    for qq in queries:
+        qq.awaitTermination()
+    assert len(queries) == 3
+    assert spark.read.parquet(os.path.join(root, "bronze")).count() == \
+        decode_events(messages, schema).count()
+    assert spark.read.parquet(os.path.join(root, "window_monitor")).count() > 0
