@@ -243,3 +243,25 @@ def test_run_ingestion_starts_all_queries(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(root, "bronze")).count() == \
         decode_events(messages, schema).count()
     assert spark.read.parquet(os.path.join(root, "window_monitor")).count() > 0
+
+
+def test_live_features_equal_batch_features(spark, scratch_dir):
+    from fraudlake.operators.features import customer_profiles, merchant_label_rate
+    from fraudlake.streaming.scoring import live_features
+    silver = Inputs(spark, data_dir("sf0.001")).silver(materialize=True)
+    cut = F.lit("2026-03-01 00:00:00").cast("timestamp")
+    hist, live = silver.filter(F.col("event_ts") < cut), silver.filter(F.col("event_ts") >= cut)
+    src = os.path.join(scratch_dir, "events")
+    live.orderBy("event_ts").coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(silver.schema).parquet(src)
+    feats = live_features(stream, customer_profiles(hist), merchant_label_rate(hist))
+    out = os.path.join(scratch_dir, "live")
+    (feats.writeStream.format("parquet").option("checkpointLocation", out + "_ckpt")
+          .trigger(availableNow=True).start(out).awaitTermination())
+    got = spark.read.parquet(out)
+    assert got.count() == live.count()
+    want = feature_table(silver)
+    pair = got.alias("g").join(want.alias("w"), "txn_id")
+    for c in ["txn_count_5m", "amount_sum_60m", "geo_distance_km", "geo_speed_kmh",
+              "new_device", "odd_hour", "log_amount"]:
+        assert pair.filter(~F.col("g." + c).eqNullSafe(F.col("w." + c))).count() == 0, c
