@@ -540,18 +540,17 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
     Customer profiles and merchant fraud rates come from the Silver history;
     the per-customer recent events and last position are kept in stream state.
     """
-    from fraudlake.operators.features import customer_profiles as profiles
     from fraudlake.operators.features import merchant_label_rate
     from fraudlake.streaming.ingest import decoded_stream, read_event_stream
     from fraudlake.streaming.scoring import score_stream
     model = _saved_model(spark, folder)
-    silver = _inputs(spark, folder).silver(materialize=True)
+    profiles = customer_profiles(spark, folder)
+    silver = _inputs(spark, folder).silver()
     feed, schema = _staged_feed(spark, folder)
     root = f"{_lake(spark, folder)}/stream"
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
-    alerts = score_stream(events, model, profiles(silver), merchant_label_rate(silver),
-                          ALERT_THRESHOLD)
+    alerts = score_stream(events, model, profiles, merchant_label_rate(silver), ALERT_THRESHOLD)
     out = f"{root}/live_alerts"
     query = (alerts.writeStream.format("parquet")
              .option("checkpointLocation", f"{root}/_checkpoints/live_alerts")

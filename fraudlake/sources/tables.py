@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger("fraudlake")
+
 # Databases and tables of the three layers; the locations are relative to the
 # lake root and Bronze/Silver are partitioned by event date.
 LAYER_TABLES = {
@@ -44,7 +48,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("wrote %d rows to %s", rows, path)
+    return rows
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -201,3 +201,14 @@ def test_model_jobs_meet_their_bars(spark):
 
 def test_duckdb_is_available():
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, folder):
+    names = [jobs.hourly_fraud_distribution, jobs.daily_fraud_trend, jobs.build_model_daily]
+    utc = [sorted(map(tuple, job(spark, folder).collect())) for job in names]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(map(tuple, job(spark, folder).collect())) for job in names]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
