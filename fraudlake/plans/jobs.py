@@ -347,17 +347,26 @@ def export_history_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming
 def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """The feed laid out once as a file-stream source; returns (feed folder, schema)."""
+    """The feed laid out once as a file-stream source; returns (feed folder, schema).
+
+    Each staging run writes into its own folder and marks it done at the end,
+    so a run that fails half way is never read and never appended to.
+    """
+    import uuid
+
     from fraudlake.session import checkpoint_dir
     from fraudlake.sources.messages import stage_feed
-    from fraudlake.sources.tables import path_exists, touch
+    from fraudlake.sources.tables import list_names, touch
     inp = _inputs(spark, folder)
-    feed = f"{_lake(spark, folder)}/stream/feed"
-    if not path_exists(spark, f"{feed}/_STAGED"):
-        checkpoint_dir(spark)
-        stage_feed(inp.messages(), feed, 2000)
-        touch(spark, f"{feed}/_STAGED")
-    return feed, _schema_json(inp)
+    base = f"{_lake(spark, folder)}/stream/feed"
+    done = list_names(spark, base, "_DONE-")
+    if done:
+        return f"{base}/run-{done[0][len('_DONE-'):]}", _schema_json(inp)
+    run = uuid.uuid4().hex[:12]
+    checkpoint_dir(spark)
+    stage_feed(inp.messages(), f"{base}/run-{run}", 2000)
+    touch(spark, f"{base}/_DONE-{run}")
+    return f"{base}/run-{run}", _schema_json(inp)
 
 
 def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,13 @@ def touch(spark: SparkSession, path: str) -> None:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     fs.create(jpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the entries of ``folder`` that start with ``prefix`` (none if it is missing)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(n for n in names if n.startswith(prefix))
