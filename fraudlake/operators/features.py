@@ -372,7 +372,7 @@ def impossible_travel(features: DataFrame, max_kmh: float = 900.0) -> DataFrame:
                     .orderBy(F.col("geo_speed_kmh").desc(), "txn_id"))
 
 
-# ------------------------------------------------------------------ oracle SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the ``txn_events`` view, with plain (unbucketed)
 # windows over each customer's whole history.
 

@@ -39,7 +39,7 @@ def normalize_codes(df: DataFrame) -> DataFrame:
     ])
 
 
-def reject_reason(df: DataFrame | None = None) -> Column:
+def reject_reason() -> Column:
     """The first failing validation rule of a normalized row, or null."""
     missing = F.lit(False)
     for c in REQUIRED:
@@ -175,9 +175,9 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     return {"winners": n_winners, "partitions": dates.count(), "rejected": n_rejected}
 
 
-# ------------------------------------------------------------------ oracle SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statement of the Silver rows over the raw ``txn_events`` view; the
-# other reference statements build on it.
+# other statements build on it.
 SILVER_CTE = """
 WITH bronze AS (
   SELECT txn_id, make_timestamp(event_time_ms * 1000) AS event_ts, customer_id, merchant_id,

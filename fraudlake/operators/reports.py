@@ -188,7 +188,7 @@ def approx_daily_distinct_cards(silver: DataFrame, rsd: float = 0.01) -> DataFra
                        F.approx_count_distinct("device_id", rsd).alias("approx_devices")))
 
 
-# ------------------------------------------------------------------ oracle SQL
+# ------------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the ``txn_events`` and ``merchants`` views.
 FRAUD_RATE_BY_CATEGORY_SQL = SILVER_CTE + """
 SELECT m.mcc, count(*) AS total_transactions,
