@@ -552,8 +552,13 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.features import merchant_label_rate
     from fraudlake.streaming.ingest import decoded_stream, read_event_stream
     from fraudlake.streaming.scoring import score_stream
+    from fraudlake.sources.tables import path_exists
     model = _saved_model(spark, folder)
-    profiles = customer_profiles(spark, folder)
+    profile_path = table_path(_lake(spark, folder), "gold", "customer_profiles")
+    if path_exists(spark, f"{profile_path}/_SUCCESS"):
+        profiles = read_table(spark, profile_path)
+    else:
+        profiles = customer_profiles(spark, folder)
     silver = _inputs(spark, folder).silver()
     feed, schema = _staged_feed(spark, folder)
     root = f"{_lake(spark, folder)}/stream"
