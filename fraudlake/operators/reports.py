@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions.columns import (
-    ratio_pct_half_up, since_midnight, utc_hour, utc_month_start,
+    ratio_pct_half_up, safe_ratio, since_midnight, utc_hour, utc_month_start,
 )
 from fraudlake.operators.joins import checked_broadcast
 from fraudlake.operators.quality import SILVER_CTE
@@ -158,6 +158,34 @@ def txn_mcc_mismatch(silver: DataFrame, merchants: DataFrame) -> DataFrame:
                   .select("txn_id", "merchant_id", "txn_mcc", "master_mccs"))
 
 
+def merchant_risk_ranking(silver: DataFrame, as_of: str, days: int = 30,
+                          min_transactions: int = 50) -> DataFrame:
+    """Merchants by fraud rate over the last ``days`` days up to ``as_of``, with the
+    rate of the ``days`` before for comparison; merchants below
+    ``min_transactions`` in the recent window are left out, riskiest first.
+
+    One pass: each row is tagged with its window and both windows are
+    aggregated together per merchant.
+    """
+    recent_start, prev_start = since_midnight(as_of, days - 1), since_midnight(as_of, 2 * days - 1)
+    end = since_midnight(as_of, -1)
+    ts = F.col("event_ts")
+    recent = (ts >= recent_start) & (ts < end)
+    rows = silver.filter((ts >= prev_start) & (ts < end))
+    out = (rows.groupBy("merchant_id")
+               .agg(F.count_if(recent).alias("transactions"),
+                    F.count_if(recent & _fraud()).alias("frauds"),
+                    F.count_if(~recent).alias("prev_transactions"),
+                    F.count_if(~recent & _fraud()).alias("prev_frauds"))
+               .filter(F.col("transactions") >= min_transactions))
+    rate = safe_ratio("frauds", "transactions")
+    prev_rate = safe_ratio("prev_frauds", "prev_transactions")
+    return (out.select("merchant_id", "transactions", "frauds", rate.alias("fraud_rate"),
+                       prev_rate.alias("prev_fraud_rate"),
+                       (rate - prev_rate).alias("rate_change"))
+               .orderBy(F.col("fraud_rate").desc(), F.col("frauds").desc(), "merchant_id"))
+
+
 def approx_customers_per_merchant(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers (HyperLogLog++) per merchant and UTC month.
 
@@ -263,3 +291,20 @@ FROM silver s JOIN (SELECT merchant_id, list_sort(list_distinct(list(mcc))) AS m
                     FROM merchants GROUP BY 1) m USING (merchant_id)
 WHERE NOT list_contains(m.mccs, s.mcc)
 """
+
+MERCHANT_RISK_RANKING_SQL = SILVER_CTE + """,
+w AS (SELECT merchant_id, event_ts >= TIMESTAMP '2026-03-02 00:00:00' AS recent, is_fraud
+      FROM silver WHERE event_ts >= TIMESTAMP '2026-01-31 00:00:00'
+                    AND event_ts < TIMESTAMP '2026-04-01 00:00:00'),
+m AS (SELECT merchant_id, count(*) FILTER (WHERE recent) AS transactions,
+             count(*) FILTER (WHERE recent AND is_fraud) AS frauds,
+             count(*) FILTER (WHERE NOT recent) AS prev_transactions,
+             count(*) FILTER (WHERE NOT recent AND is_fraud) AS prev_frauds
+      FROM w GROUP BY 1)
+SELECT merchant_id, transactions, frauds, frauds / transactions AS fraud_rate,
+       CASE WHEN prev_transactions > 0 THEN prev_frauds / prev_transactions END AS prev_fraud_rate,
+       frauds / transactions
+         - CASE WHEN prev_transactions > 0 THEN prev_frauds / prev_transactions END AS rate_change
+FROM m WHERE transactions >= 50
+ORDER BY fraud_rate DESC, frauds DESC, merchant_id
+"""

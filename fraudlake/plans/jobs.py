@@ -571,3 +571,11 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
              .trigger(availableNow=True).start(out))
     query.awaitTermination()
     return read_table(spark, out)
+
+
+def alert_precision_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return al.alert_precision_by_tier(_alerts(spark, folder, keep_label=True))
+
+
+def merchant_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.merchant_risk_ranking(_inputs(spark, folder).silver(), AS_OF, 30, 50)
