@@ -304,6 +304,61 @@ def point_in_time_features(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFr
                         F.col("rate_before").alias("merchant_fraud_rate_pit")))
 
 
+def previous_event(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """The customer's previous position and the hours since it; null on the first row."""
+    hist = with_movement(customer_history(silver, bucket_ms))
+    return hist.select("txn_id", "customer_id", "prev_lat", "prev_lon", "elapsed_hours")
+
+
+def geo_distance(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Kilometres from the previous event; 0 on the first row or a missing position."""
+    hist = with_movement(customer_history(silver, bucket_ms))
+    return hist.select("txn_id", "customer_id", "geo_distance_km")
+
+
+def geo_speed(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Implied km/h from the previous event; 0 when no time has passed."""
+    hist = with_movement(customer_history(silver, bucket_ms))
+    return hist.select("txn_id", "customer_id", "geo_speed_kmh")
+
+
+def trailing_count(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """The customer's rows in [t - 5 min, t], both ends inclusive."""
+    hist = customer_history(silver, bucket_ms)
+    return hist.select("txn_id", "customer_id", F.col("count_5m").alias("txn_count_5m"))
+
+
+def trailing_sum(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """The customer's spend in [t - 60 min, t]; null if it does not fit decimal(12,2)."""
+    hist = customer_history(silver, bucket_ms)
+    return hist.select("txn_id", "customer_id",
+                       F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"))
+
+
+def amount_zscore(silver: DataFrame, point_in_time: bool = False,
+                  bucket_ms: int = DAY_MS) -> DataFrame:
+    """The amount standardised against the customer's whole (or strictly earlier) history."""
+    hist = customer_history(silver, bucket_ms)
+    if point_in_time:
+        z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
+    else:
+        z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
+                   F.col("cust_n"))
+    return hist.select("txn_id", "customer_id", z.alias("amount_z"))
+
+
+def merchant_fraud_rate(silver: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """The merchant's mean 0/1 label over all (or strictly earlier) labelled rows."""
+    if point_in_time:
+        return (earlier_label_rate(silver, "merchant_id")
+                .join(silver.select("txn_id", "merchant_id"), "txn_id")
+                .select("txn_id", "merchant_id",
+                        F.col("rate_before").alias("merchant_fraud_rate")))
+    rates = checked_broadcast(merchant_label_rate(silver), materialize=True)
+    return (silver.select("txn_id", "merchant_id").join(rates, "merchant_id", "left")
+                  .select("txn_id", "merchant_id", "merchant_fraud_rate"))
+
+
 def customer_profiles(silver: DataFrame) -> DataFrame:
     """Per customer: count, amount mean and spread, last event and position, devices."""
     amount = F.col("amount").cast("double")

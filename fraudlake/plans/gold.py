@@ -18,6 +18,15 @@ def _write_observed(df: DataFrame, path: str, name: str, **extra) -> dict:
     return {k: int(v) for k, v in obs.get.items()}
 
 
+def pipeline_summary(features: DataFrame, alerts: DataFrame, max_kmh: float = 900.0,
+                     min_alerts: int = 3) -> dict[str, int]:
+    """Rows above ``max_kmh`` (rounded speed) and customers with >= ``min_alerts`` alerts."""
+    fast = features.filter(F.col("geo_speed_kmh") > max_kmh).count()
+    repeat = (alerts.groupBy("customer_id").count()
+                    .filter(F.col("count") >= min_alerts).count())
+    return {"impossible_travel_rows": int(fast), "repeat_customers": int(repeat)}
+
+
 def refresh_gold(spark: SparkSession, silver: DataFrame, scores: DataFrame, root: str,
                  as_of: str, threshold: float = 0.55, max_kmh: float = 900.0,
                  min_alerts: int = 3) -> dict[str, int]:

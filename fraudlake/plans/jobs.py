@@ -200,45 +200,38 @@ def _history(spark: SparkSession, folder: str):
 
 
 def previous_event(spark: SparkSession, folder: str) -> DataFrame:
-    _, hist = _history(spark, folder)
-    return hist.select("txn_id", "customer_id", "prev_lat", "prev_lon", "elapsed_hours")
+    from fraudlake.operators.features import previous_event as op
+    return op(_inputs(spark, folder).silver())
 
 
 def geo_distance(spark: SparkSession, folder: str) -> DataFrame:
-    _, hist = _history(spark, folder)
-    return hist.select("txn_id", "customer_id", "geo_distance_km")
+    from fraudlake.operators.features import geo_distance as op
+    return op(_inputs(spark, folder).silver())
 
 
 def geo_speed(spark: SparkSession, folder: str) -> DataFrame:
-    _, hist = _history(spark, folder)
-    return hist.select("txn_id", "customer_id", "geo_speed_kmh")
+    from fraudlake.operators.features import geo_speed as op
+    return op(_inputs(spark, folder).silver())
 
 
 def trailing_count_5m(spark: SparkSession, folder: str) -> DataFrame:
-    _, hist = _history(spark, folder)
-    return hist.select("txn_id", "customer_id", F.col("count_5m").alias("txn_count_5m"))
+    from fraudlake.operators.features import trailing_count
+    return trailing_count(_inputs(spark, folder).silver())
 
 
 def trailing_sum_60m(spark: SparkSession, folder: str) -> DataFrame:
-    _, hist = _history(spark, folder)
-    return hist.select("txn_id", "customer_id",
-                       F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"))
+    from fraudlake.operators.features import trailing_sum
+    return trailing_sum(_inputs(spark, folder).silver())
 
 
 def amount_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    from fraudlake.operators.features import zscore
-    _, hist = _history(spark, folder)
-    z = zscore(F.col("amount").cast("double"), F.col("cust_mean"), F.col("cust_std"),
-               F.col("cust_n"))
-    return hist.select("txn_id", "customer_id", z.alias("amount_z"))
+    from fraudlake.operators.features import amount_zscore as op
+    return op(_inputs(spark, folder).silver())
 
 
 def merchant_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
-    from fraudlake.operators.features import merchant_label_rate
-    silver = _inputs(spark, folder).silver()
-    return (silver.select("txn_id", "merchant_id")
-            .join(merchant_label_rate(silver), "merchant_id", "left")
-            .select("txn_id", "merchant_id", "merchant_fraud_rate"))
+    from fraudlake.operators.features import merchant_fraud_rate as op
+    return op(_inputs(spark, folder).silver(materialize=True))
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
