@@ -124,7 +124,7 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
          .alias("_w_s2"),
     ).filter(own)
 
-    summary = _bucket_summary(framed)
+    summary = _bucket_summary(home)
     joined = framed.join(summary, ["customer_id", "_b"], "left")
     first_in_bucket = F.col("_lag_ms").isNull()
     return joined.select(
@@ -144,16 +144,16 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
     )
 
 
-def _bucket_summary(framed: DataFrame) -> DataFrame:
+def _bucket_summary(home: DataFrame) -> DataFrame:
     """Per (customer, bucket): the previous bucket's last row, sums over earlier
     buckets and over the whole history.
 
-    The rows are already partitioned by (customer, bucket), so the first
-    aggregation needs no shuffle; the per-customer window then runs over at
-    most one row per bucket.
+    The aggregation is combined map-side, so only one partial row per
+    (customer, bucket) and task is shuffled, never the rows themselves; the
+    per-customer window then runs over at most one row per bucket.
     """
     amount = F.col("amount")
-    per_bucket = framed.groupBy("customer_id", "_b").agg(
+    per_bucket = home.groupBy("customer_id", "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(amount).alias("_s1"),
         F.sum((amount * amount).cast(MONEY_SUM)).alias("_s2"),

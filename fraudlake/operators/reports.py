@@ -2,8 +2,11 @@
 
 All reports aggregate with Spark's partial (map-side) aggregation, so the
 marketplace merchant that holds about a tenth of all rows is combined inside
-each map task before any shuffle.  The merchant master is joined as a checked
-broadcast (see ``operators.joins``).
+each map task before any shuffle.  The merchant master is a small file table:
+Spark's planner broadcasts it on its file-size statistics (below
+``spark.sql.autoBroadcastJoinThreshold``) and shuffles it otherwise; derived
+per-merchant tables are counted before they are broadcast (see
+``operators.joins``).
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import functions as F
 from fraudlake.functions.columns import (
     ratio_pct_half_up, safe_ratio, since_midnight, utc_hour, utc_month_start,
 )
-from fraudlake.operators.joins import checked_broadcast
 from fraudlake.operators.quality import SILVER_CTE
 
 MONEY = "decimal(22,2)"
@@ -54,7 +56,7 @@ def distinct_customers(txns: DataFrame) -> DataFrame:
 def fraud_rate_by_category(silver: DataFrame, merchants: DataFrame, as_of: str,
                            days: int = 365) -> DataFrame:
     """Report 1: per master MCC, transactions, frauds and rate in percent (3 decimals)."""
-    pairs = checked_broadcast(merchants.select("merchant_id", "mcc").distinct())
+    pairs = merchants.select("merchant_id", "mcc").distinct()
     recent = within_last_days(silver, "event_ts", as_of, days).select("merchant_id", "is_fraud")
     return (recent.join(pairs, "merchant_id")
                   .groupBy("mcc")
@@ -71,7 +73,7 @@ def top_fraud_merchants(silver: DataFrame, merchants: DataFrame, k: int = 10) ->
     ``orderBy`` next to ``limit`` plans as a top-k (TakeOrderedAndProject), so
     no full sort happens.
     """
-    names = checked_broadcast(merchants.select("merchant_id", "merchant_name").distinct())
+    names = merchants.select("merchant_id", "merchant_name").distinct()
     frauds = silver.filter(F.col("is_fraud")).select("merchant_id", "amount")
     return (frauds.join(names, "merchant_id")
                   .groupBy("merchant_id", "merchant_name")
@@ -123,7 +125,7 @@ def merchant_daily_volume(silver: DataFrame) -> DataFrame:
 
 def unknown_merchant_txns(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Merchants of Silver missing from the master, with volume and first/last seen."""
-    known = checked_broadcast(merchants.select("merchant_id").distinct())
+    known = merchants.select("merchant_id").distinct()
     return (silver.join(known, "merchant_id", "left_anti")
                   .groupBy("merchant_id")
                   .agg(F.count(F.lit(1)).alias("transactions"),
@@ -151,7 +153,7 @@ def merchant_mcc_conflicts(silver: DataFrame, merchants: DataFrame) -> DataFrame
 
 def txn_mcc_mismatch(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Silver rows whose MCC is none of the master MCCs of their (listed) merchant."""
-    listed = checked_broadcast(master_mccs(merchants).withColumnRenamed("mccs", "master_mccs"))
+    listed = master_mccs(merchants).withColumnRenamed("mccs", "master_mccs")
     return (silver.select("txn_id", "merchant_id", F.col("mcc").alias("txn_mcc"))
                   .join(listed, "merchant_id")
                   .filter(~F.array_contains("master_mccs", F.col("txn_mcc")))
