@@ -85,3 +85,10 @@ def test_point_in_time_features_ignore_appended_future_rows(spark):
     after = {r.txn_id: r for r in ft.point_in_time_features(silver.unionByName(future)).collect()
              if not r.txn_id.startswith("FUT-")}
     assert before == after
+
+
+def test_deduplication_limits_each_map_task_before_the_shuffle(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    lines = _plan(inp.silver()).split("\n")
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(txn_id" in line)
+    assert "WindowGroupLimit" in lines[exchange - 1] and "WindowGroupLimit" in lines[exchange + 1]
