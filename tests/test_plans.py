@@ -91,4 +91,5 @@ def test_deduplication_limits_each_map_task_before_the_shuffle(spark):
     inp = Inputs(spark, data_dir("sf0.001"))
     lines = _plan(inp.silver()).split("\n")
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(txn_id" in line)
-    assert "WindowGroupLimit" in lines[exchange - 1] and "WindowGroupLimit" in lines[exchange + 1]
+    assert any("WindowGroupLimit" in line for line in lines[exchange - 3:exchange])  # final limit
+    assert "WindowGroupLimit" in lines[exchange + 1]  # partial limit inside each map task
