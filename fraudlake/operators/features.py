@@ -76,8 +76,9 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
     before_s2`` (count, sum and sum of squares of the customer's amounts
     strictly before, exact decimals) and the customer's whole-history
     ``cust_n, cust_mean, cust_std``; ``carry`` names further Silver columns
-    to pass through.  Every branch starts from the same projection of
-    ``silver``, so Spark computes (or scans) it once and reuses the exchange.
+    to pass through.  ``silver`` is read twice (the rows, and the map-side
+    combined bucket summary), so a derived Silver should be materialized
+    first; a stored Silver table is simply scanned twice.
 
     Customers holding more than ``hot_share`` of all rows (and more than
     ``hot_min_rows``) get buckets of ``hot_bucket_ms`` instead, so even a
