@@ -145,11 +145,13 @@ def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFr
     ``profiles`` is the customer profile table; ``merchant_rates`` has
     ``merchant_id, merchant_fraud_rate`` (a checked broadcast).
     """
-    prof = profiles.select(
+    # profiles grow with the customers: broadcast only when the count allows,
+    # otherwise every micro-batch joins them by customer
+    prof = checked_broadcast(profiles.select(
         "customer_id", F.col("txn_count").alias("prof_n"), F.col("amount_mean").alias("prof_mean"),
         F.col("amount_stddev").alias("prof_std"),
         F.unix_millis("last_event_ts").alias("prof_last_ms"),
-        F.col("last_lat").alias("prof_last_lat"), F.col("last_lon").alias("prof_last_lon"))
+        F.col("last_lat").alias("prof_last_lat"), F.col("last_lon").alias("prof_last_lon")))
     rates = checked_broadcast(merchant_rates.select("merchant_id", "merchant_fraud_rate"))
     base = (events.withWatermark("event_ts", delay)
                   .join(prof, "customer_id", "left")
