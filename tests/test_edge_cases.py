@@ -25,6 +25,7 @@ def _ts(h, m=0, s=0, ms=0, day=1):
 
 def txn(txn_id, ts, lat=-12.0, lon=-77.0, amount="10.00", customer="C1", merchant="M1",
         device="DEV-1", fraud=False, channel="POS", mcc=5411):
+    # a transaction made up for the test
     return (txn_id, ts, customer, merchant, None, channel, "H", Decimal(amount), "PEN", mcc,
             True, "PE", lat, lon, device, "1.1.1.1", fraud)
 

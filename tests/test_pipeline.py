@@ -27,6 +27,7 @@ UTC = dt.timezone.utc
 
 
 def _row(txn_id, ts, amount="10.00", customer="C1", channel="POS", lat=-12.0):
+    # a transaction made up for the test
     return (txn_id, ts, customer, "M1", None, channel, "H", Decimal(amount), "PEN", 5411, True,
             "PE", lat, -77.0, "DEV-1", "1.1.1.1", False)
 
