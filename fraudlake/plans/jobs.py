@@ -52,14 +52,17 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected Bronze rows per event date and reason, for data-quality monitoring."""
     return q.quarantine_summary(_inputs(spark, folder).bronze())
 
 
 def duplicate_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids delivered more than once, telling exact redeliveries from conflicting re-sends."""
     return q.duplicate_delivery_audit(_inputs(spark, folder).raw_history())
 
 
 def apply_channel_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote channels lose their terminal and card-present flag."""
     return (q.apply_channel_rules(_inputs(spark, folder).silver())
             .select("txn_id", "channel", "terminal_id", "card_present"))
 
@@ -73,6 +76,7 @@ def build_merchant_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ scores and alerts
 def latest_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One current score per transaction from the model's score log."""
     return latest_scores(_inputs(spark, folder).scores())
 
 
@@ -88,6 +92,7 @@ def build_gold_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_customer_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Silver row, flagged when its customer has at least three alerts."""
     scored = _inputs(spark, folder).scored_silver()
     return al.repeat_customer_flags(scored, al.raise_alerts(scored, ALERT_THRESHOLD))
 
@@ -102,92 +107,112 @@ def build_model_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_detection_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 5: daily counts with recall and precision in percent, newest first."""
     daily = al.daily_confusion(spark, _inputs(spark, folder).scored_silver(), AS_OF, 30,
                                ALERT_THRESHOLD)
     return al.detection_metrics(daily)
 
 
 def repeat_alert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4: customers with at least three alerts in the last seven days."""
     return al.repeat_alert_customers(_alerts(spark, folder), AS_OF, 7, 3)
 
 
 def alert_tier_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily alert volume and distinct customers per risk tier."""
     return al.alert_tier_daily(_alerts(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall at thresholds 0.05 to 0.95, to choose the alert threshold."""
     return al.threshold_sweep(_inputs(spark, folder).scored_silver())
 
 
 def customer_alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per alerted customer: alerts by tier, first and last alert, confirmed frauds."""
     return al.customer_alert_history(_alerts(spark, folder, keep_label=True))
 
 
 def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event date: Silver rows, scored rows and rows scored more than once."""
     inp = _inputs(spark, folder)
     return al.score_coverage(inp.silver(), inp.scores())
 
 
 # ------------------------------------------------------------------ reports
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1: fraud rate per merchant category over the last year."""
     inp = _inputs(spark, folder)
     return rp.fraud_rate_by_category(inp.silver(), inp.merchants(), AS_OF, 365)
 
 
 def top_fraud_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2: the ten merchants with the largest fraudulent amount."""
     inp = _inputs(spark, folder)
     return rp.top_fraud_merchants(inp.silver(), inp.merchants(), 10)
 
 
 def hourly_fraud_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3: legitimate and fraudulent counts per UTC hour over the last year."""
     return rp.hourly_distribution(_inputs(spark, folder).silver(), AS_OF, 365)
 
 
 def channel_fraud_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts, amounts and rates per channel and card-present flag."""
     return rp.channel_fraud_breakdown(_inputs(spark, folder).silver())
 
 
 def daily_fraud_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume, spend, distinct customers, frauds and fraud amount."""
     return rp.daily_fraud_trend(_inputs(spark, folder).silver())
 
 
 def merchant_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant and day: transactions, spend, frauds and distinct customers."""
     return rp.merchant_daily_volume(_inputs(spark, folder).silver())
 
 
 def unknown_merchant_txns(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants seen in transactions but missing from the merchant master."""
     inp = _inputs(spark, folder)
     return rp.unknown_merchant_txns(inp.silver(), inp.merchants())
 
 
 def merchant_mcc_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants listed under several categories, with their transaction counts."""
     inp = _inputs(spark, folder)
     return rp.merchant_mcc_conflicts(inp.silver(), inp.merchants())
 
 
 def txn_mcc_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose category matches none of their merchant's listed categories."""
     inp = _inputs(spark, folder)
     return rp.txn_mcc_mismatch(inp.silver(), inp.merchants())
 
 
 def approx_customers_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per merchant and month."""
     return rp.approx_customers_per_merchant(_inputs(spark, folder).silver())
 
 
 def amount_quantiles_by_mcc(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile amounts per category."""
     return rp.amount_quantiles_by_mcc(_inputs(spark, folder).silver())
 
 
 def approx_daily_distinct_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct cards and devices per day."""
     return rp.approx_daily_distinct_cards(_inputs(spark, folder).silver())
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per fraud label and their share."""
     from fraudlake.operators.sampling import class_counts as counts
     return counts(_inputs(spark, folder).silver())
 
 
 def inject_fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in labels: a hashed 0.4% of rows rewritten with one of three fraud patterns."""
     from fraudlake.operators.sampling import inject_fraud_patterns as inject
     return inject(_inputs(spark, folder).silver(), rate=0.004)
 
@@ -200,41 +225,49 @@ def _history(spark: SparkSession, folder: str):
 
 
 def previous_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's previous position of the same customer and the hours since."""
     from fraudlake.operators.features import previous_event as op
     return op(_inputs(spark, folder).silver())
 
 
 def geo_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Kilometres from the customer's previous transaction."""
     from fraudlake.operators.features import geo_distance as op
     return op(_inputs(spark, folder).silver())
 
 
 def geo_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied km/h from the customer's previous transaction."""
     from fraudlake.operators.features import geo_speed as op
     return op(_inputs(spark, folder).silver())
 
 
 def trailing_count_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer's transactions in the five minutes up to each one."""
     from fraudlake.operators.features import trailing_count
     return trailing_count(_inputs(spark, folder).silver())
 
 
 def trailing_sum_60m(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer's spend in the sixty minutes up to each transaction."""
     from fraudlake.operators.features import trailing_sum
     return trailing_sum(_inputs(spark, folder).silver())
 
 
 def amount_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amount standardised against the customer's whole history."""
     from fraudlake.operators.features import amount_zscore as op
     return op(_inputs(spark, folder).silver())
 
 
 def merchant_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant's share of fraud labels, on each of its transactions."""
     from fraudlake.operators.features import merchant_fraud_rate as op
     return op(_inputs(spark, folder).silver(materialize=True))
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Leak-free z-score and merchant fraud rate from strictly earlier rows."""
     from fraudlake.operators.features import point_in_time_features as pit
     return pit(_inputs(spark, folder).silver(materialize=True))
 
@@ -260,22 +293,26 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and 5-minute window sliding by a minute: count, sum, mean, spread."""
     from fraudlake.operators.features import customer_window_stats as stats
     return stats(_inputs(spark, folder).silver())
 
 
 def burst_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with three or more transactions within five minutes."""
     from fraudlake.operators.features import burst_customers as bursts
     _, hist = _history(spark, folder)
     return bursts(hist, 3)
 
 
 def feature_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily means of the Gold features, to watch for drift."""
     from fraudlake.operators.features import feature_drift_daily as drift
     return drift(_features(spark, folder))
 
 
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 6: transactions implying more than 900 km/h, fastest first."""
     from fraudlake.operators.features import impossible_travel as travel
     return travel(_features(spark, folder), 900.0)
 
@@ -287,18 +324,21 @@ def _schema_json(inp: Inputs) -> str:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The decodable feed messages as typed transactions with partition and offset."""
     from fraudlake.sources.messages import decode_events
     inp = _inputs(spark, folder)
     return decode_events(inp.messages(), _schema_json(inp))
 
 
 def message_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable feed messages with the first failing reason."""
     from fraudlake.sources.messages import decode_rejects
     inp = _inputs(spark, folder)
     return decode_rejects(inp.messages(), _schema_json(inp))
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and append hour: messages, late ones and the largest delay."""
     from fraudlake.sources.messages import late_arrivals
     inp = _inputs(spark, folder)
     return late_arrivals(inp.messages(), _schema_json(inp))
@@ -390,6 +430,7 @@ def _window_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Final version of each customer window emitted by the streaming monitor."""
     return _window_monitor(spark, folder)
 
 
@@ -410,6 +451,7 @@ def enrich_stream_with_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed events without producer retries, within the watermark."""
     from fraudlake.streaming.ingest import decoded_stream, read_event_stream, start_dedup
     feed, schema = _staged_feed(spark, folder)
     root = f"{_lake(spark, folder)}/stream"
@@ -428,21 +470,25 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undersample_majority(spark: SparkSession, folder: str) -> DataFrame:
+    """Legitimate rows kept with probability 9 x frauds / legitimate."""
     from fraudlake.operators.sampling import undersample_majority as undersample
     return undersample(_labelled(spark, folder), 9.0, 42).select("txn_id", "is_fraud")
 
 
 def rebalance_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """All frauds plus the undersampled legitimate rows."""
     from fraudlake.operators.sampling import rebalance
     return rebalance(_labelled(spark, folder), 9.0, 42).select("txn_id", "is_fraud")
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-row class weight N / (2 x rows of its class)."""
     from fraudlake.operators.sampling import class_weights as weights
     return weights(_labelled(spark, folder)).select("txn_id", "is_fraud", "weight")
 
 
 def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """A stable 20% test / 80% train split per class."""
     from fraudlake.operators.sampling import stratified_holdout as holdout
     return holdout(_labelled(spark, folder), 0.2, 42).select("txn_id", "is_fraud", "split")
 
@@ -511,16 +557,19 @@ def _scored_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def auc_pr(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact area under the precision-recall curve of the current scores."""
     from fraudlake.operators.evaluation import auc_pr as area
     return area(_scored_labelled(spark, folder))
 
 
 def auc_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact area under the ROC curve of the current scores."""
     from fraudlake.operators.evaluation import auc_roc as area
     return area(_scored_labelled(spark, folder))
 
 
 def auc_pr_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision-recall area from at most 1,000 score bins."""
     from fraudlake.operators.evaluation import auc_pr_binned as area
     return area(_scored_labelled(spark, folder), 1000)
 
@@ -567,8 +616,10 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_precision_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per risk tier and week: alerts, confirmed frauds and the confirmed share."""
     return al.alert_precision_by_tier(_alerts(spark, folder, keep_label=True))
 
 
 def merchant_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants by fraud rate over the last 30 days, with the 30 days before."""
     return rp.merchant_risk_ranking(_inputs(spark, folder).silver(), AS_OF, 30, 50)
