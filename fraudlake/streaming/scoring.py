@@ -6,9 +6,10 @@ position and time, and the customer's events of the last hour.  Static
 tables supply the rest: the customer profile (amount mean and spread, and
 the last historical position that seeds the state) and the merchant fraud
 rates.  Each micro-batch's events of a customer are taken in time order;
-an event that arrives after later ones is scored against the state as it
-stands and does not revise rows already emitted.  State expires a long time
-after a customer's last event (the previous event may be days old).
+an event that arrives after later ones is still scored, against the state
+as it stands, and does not revise rows already emitted.  State expires a
+long time after a customer was last seen (the previous event may be days
+old).
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def _live_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     keep = all_ms >= newest - SUM_WINDOW_MS
     state.update((last_ms, last_txn, last_lat, last_lon,
                   [int(x) for x in all_ms[keep]], [int(x) for x in all_cents[keep]]))
-    state.setTimeoutTimestamp(newest + STATE_TTL_MS)
+    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + STATE_TTL_MS)
     out = pd.DataFrame({
         "txn_id": pdf["txn_id"].to_numpy(), "customer_id": pdf["customer_id"].to_numpy(),
         "ms": ms, "txn_count_5m": count.astype(np.int32), "sum_60m_cents": total.astype(np.int64),
@@ -138,12 +139,15 @@ def _live_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     yield out
 
 
-def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFrame,
-                  delay: str = "10 minutes") -> DataFrame:
+def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFrame) -> DataFrame:
     """The nine Gold features for a stream of decoded events.
 
     ``profiles`` is the customer profile table; ``merchant_rates`` has
-    ``merchant_id, merchant_fraud_rate`` (a checked broadcast).
+    ``merchant_id, merchant_fraud_rate`` (a checked broadcast).  State
+    expiry runs on a watermark over the micro-batch time, not the event
+    time, so no event is dropped as late: one arriving after later ones is
+    still scored, against the state as it stands.  A customer's state
+    expires ``STATE_TTL_MS`` after it was last seen.
     """
     # profiles grow with the customers: broadcast only when the count allows,
     # otherwise every micro-batch joins them by customer
@@ -153,12 +157,13 @@ def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFr
         F.unix_millis("last_event_ts").alias("prof_last_ms"),
         F.col("last_lat").alias("prof_last_lat"), F.col("last_lon").alias("prof_last_lon")))
     rates = checked_broadcast(merchant_rates.select("merchant_id", "merchant_fraud_rate"))
-    base = (events.withWatermark("event_ts", delay)
+    base = (events.withColumn("_seen", F.current_timestamp())
+                  .withWatermark("_seen", "1 minute")
                   .join(prof, "customer_id", "left")
                   .join(rates, "merchant_id", "left"))
     keyed = base.select(
         "txn_id", "customer_id", F.unix_millis("event_ts").alias("ms"),
-        (F.col("amount") * 100).cast("bigint").alias("cents"), "lat", "lon", "event_ts",
+        (F.col("amount") * 100).cast("bigint").alias("cents"), "lat", "lon", "_seen",
         "prof_last_ms", "prof_last_lat", "prof_last_lon",
         F.col("amount").cast("double").alias("amount_d"), "device_id", "is_fraud",
         "merchant_fraud_rate", F.col("prof_n").cast("bigint").alias("prof_n"),

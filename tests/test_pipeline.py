@@ -266,3 +266,26 @@ def test_live_features_equal_batch_features(spark, scratch_dir):
     for c in ["txn_count_5m", "amount_sum_60m", "geo_distance_km", "geo_speed_kmh",
               "new_device", "odd_hour", "log_amount"]:
         assert pair.filter(~F.col("g." + c).eqNullSafe(F.col("w." + c))).count() == 0, c
+
+
+def test_live_scoring_keeps_late_events(spark, scratch_dir):
+    from fraudlake.streaming.scoring import live_features
+    day = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    rows = [_row("T0", day.replace(hour=10), customer="A"),
+            _row("T1", day.replace(hour=12), customer="B"),
+            _row("T2", day.replace(hour=9), customer="C")]  # two hours behind the others
+    src = os.path.join(scratch_dir, "late_events")
+    for r in rows:
+        _bronze(spark, [r]).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(_bronze(spark, rows[:1]).schema) \
+        .option("maxFilesPerTrigger", 1).parquet(src)
+    profiles = spark.createDataFrame(
+        [], "customer_id string, txn_count bigint, amount_mean double, amount_stddev double, "
+            "last_event_ts timestamp, last_lat double, last_lon double, device_count bigint")
+    rates = spark.createDataFrame([("M1", 0.1)], "merchant_id string, merchant_fraud_rate double")
+    out = os.path.join(scratch_dir, "late_out")
+    (live_features(stream, profiles, rates).writeStream.format("parquet")
+        .option("checkpointLocation", out + "_ckpt").trigger(availableNow=True)
+        .start(out).awaitTermination())
+    assert sorted(r.txn_id for r in spark.read.parquet(out).collect()) == ["T0", "T1", "T2"]
