@@ -93,3 +93,33 @@ def test_deduplication_limits_each_map_task_before_the_shuffle(spark):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(txn_id" in line)
     assert any("WindowGroupLimit" in line for line in lines[exchange - 3:exchange])  # final limit
     assert "WindowGroupLimit" in lines[exchange + 1]  # partial limit inside each map task
+
+
+def test_report_runner_and_small_helpers(spark):
+    from fraudlake.operators import alerts as al
+    from fraudlake.operators.joins import join_dimension
+    from fraudlake.plans.gold import pipeline_summary
+    from fraudlake.plans.reports import run_reports
+    from fraudlake.sources.scores import with_chosen_score
+    inp = Inputs(spark, data_dir("sf0.001"))
+    silver = inp.silver(materialize=True)
+    feats = ft.feature_table(silver)
+    alerts = al.raise_alerts(with_chosen_score(silver, inp.scores()))
+    daily = al.daily_confusion(spark, with_chosen_score(silver, inp.scores()), "2026-03-31")
+    reports = run_reports(spark, silver, inp.merchants(), feats, alerts, daily, "2026-03-31", limit=3)
+    assert set(reports) == {"fraud_rate_by_category", "top_fraud_merchants",
+                            "hourly_fraud_distribution", "repeat_alert_customers",
+                            "daily_detection_metrics", "impossible_travel"}
+    assert all(df.count() <= 3 for df in reports.values())
+    frauds = rp.filter_by_label(silver, True).count()
+    legit = rp.filter_by_label(silver, False).count()
+    labelled = silver.filter(F.col("is_fraud").isNotNull()).count()
+    assert frauds + legit == labelled
+    top = rp.top_k(silver, [F.col("amount").desc()], 5, [F.col("txn_id")]).collect()
+    assert len(top) == 5 and top[0].amount == silver.agg(F.max("amount")).first()[0]
+    assert rp.distinct_customers(silver).count() == silver.select("customer_id").distinct().count()
+    joined = join_dimension(silver, inp.merchants().select("merchant_id", "merchant_name").distinct(),
+                            "merchant_id")
+    assert joined.count() <= silver.count() * 2
+    summary = pipeline_summary(feats, alerts)
+    assert summary["impossible_travel_rows"] == feats.filter(F.col("geo_speed_kmh") > 900).count()
