@@ -289,3 +289,15 @@ def test_live_scoring_keeps_late_events(spark, scratch_dir):
         .option("checkpointLocation", out + "_ckpt").trigger(availableNow=True)
         .start(out).awaitTermination())
     assert sorted(r.txn_id for r in spark.read.parquet(out).collect()) == ["T0", "T1", "T2"]
+
+
+def test_window_monitor_memory_sink(spark, scratch_dir):
+    feed, schema = _late_feed(spark, scratch_dir)
+    events = ingest.decoded_stream(ingest.read_event_stream(spark, feed), schema) \
+        .filter(F.col("reason").isNull())
+    query = ingest.start_window_monitor(ingest.window_stats_stream(events), sink="memory",
+                                        name="monitor_memory_test")
+    query.awaitTermination()
+    rows = spark.table("monitor_memory_test").collect()
+    assert {r.customer_id for r in rows} == {"C0", "C1", "C2", "C4"}
+    assert all(r.txn_count == 1 for r in rows)
