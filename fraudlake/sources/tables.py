@@ -74,13 +74,10 @@ def register_tables(spark: SparkSession, root: str, names: dict[str, str],
     missing = []
     for view, rel in names.items():
         path = f"{root.rstrip('/')}/{rel}"
-        try:
+        if path_exists(spark, path):
             spark.read.format(fmt).load(path).createOrReplaceTempView(view)
-        except Exception as exc:  # a table that was never written
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                missing.append(view)
-            else:
-                raise
+        else:
+            missing.append(view)
     return missing
 
 
