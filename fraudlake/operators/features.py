@@ -18,8 +18,10 @@ time buckets of ``bucket_ms`` (one UTC day by default) and windows run per
 The summary is joined back on (customer, bucket), the key the rows are
 already partitioned by, so the large side is shuffled once.  Whole-history
 statistics (mean, standard deviation) are map-side combined aggregates that
-ride on the same summary.  The result is exact: identical to unbucketed
-windows for any bucket length not shorter than the lookback.
+ride on the same summary.  Customers holding a large share of all rows get
+buckets as short as the longest frame (one hour), so one customer never
+fills one task.  The result is exact: identical to unbucketed windows for
+any bucket length not shorter than the lookback.
 """
 
 from __future__ import annotations
