@@ -123,3 +123,14 @@ def test_report_runner_and_small_helpers(spark):
     assert joined.count() <= silver.count() * 2
     summary = pipeline_summary(feats, alerts)
     assert summary["impossible_travel_rows"] == feats.filter(F.col("geo_speed_kmh") > 900).count()
+
+
+def test_nightly_flow_writes_every_layer(spark, scratch_dir):
+    from fraudlake.plans.nightly import run_nightly
+    folder = data_dir("sf0.001")
+    counts = run_nightly(spark, folder, "2026-03-31", root=os.path.join(scratch_dir, "lake"))
+    silver = Inputs(spark, folder).silver().count()
+    assert counts["silver"] == silver == counts["feature_rows"]
+    assert counts["bronze"] == Inputs(spark, folder).raw_history().count()
+    assert counts["bronze"] >= counts["silver"] + counts["quarantine"]  # extra copies dropped
+    assert counts["daily_rows"] == 30 and counts["report:hourly_fraud_distribution"] > 0
