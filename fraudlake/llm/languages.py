@@ -111,7 +111,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = (rows.join(sizes, "lang").where(chance * F.col("texts") < texts_per_language)
+    # the model has a column per language, so languages are few enough to broadcast
+    sample = (rows.join(F.broadcast(sizes), "lang").where(chance * F.col("texts") < texts_per_language)
               .select("lang", "text"))
     counts = (sample.mapInArrow(_gram_counts, "lang string, gram int, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

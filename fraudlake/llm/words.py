@@ -173,3 +173,21 @@ def window_starts(first: np.ndarray, length: int) -> np.ndarray:
     for end in np.unique(first[1:-1]):  # a window that reaches over a text's end
         whole[max(0, end - length + 1):end] = False
     return np.flatnonzero(whole)
+
+
+class HashSet:
+    """Sorted 64-bit keys behind a table that rules out most other values at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self.mask = np.uint64((1 << max(16, (16 * len(self.keys)).bit_length())) - 1)
+        self.maybe = np.zeros(int(self.mask) + 1, bool)
+        self.maybe[self.keys & self.mask] = True
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the values that are keys, and the indices of those keys."""
+        where = np.flatnonzero(self.maybe[values & self.mask])
+        at = np.searchsorted(self.keys, values[where])
+        hit = at < len(self.keys)
+        hit[hit] = self.keys[at[hit]] == values[where[hit]]
+        return where[hit], at[hit]
