@@ -28,8 +28,7 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 
         checkpoint_dir(dim.sparkSession)
         dim = dim.checkpoint(eager=True)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
