@@ -21,11 +21,15 @@ from fraudlake.llm.words import ALPHANUMERIC, Sequences, Words, split_words, win
 
 RESULTS = ["n_words", "log_score"]
 
+# N-grams are told apart by the first 56 bits of their hash, which keeps what is
+# sent smaller: of 10**13 n-grams, one in 7,000 shares its key with another.
+KEY_BITS = np.uint64(2**64 - 256)
+
 
 def _ngrams(words: Words, sequences: Sequences, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of all n-grams; the 0-gram occurs once before each word."""
     starts = window_starts(words.first, n) if n else np.arange(len(words.starts))
-    return starts, sequences.at(starts, n)
+    return starts, sequences.at(starts, n) & KEY_BITS
 
 
 def word_scores(words: Words, totals: list[np.ndarray], backoff: float) -> np.ndarray:

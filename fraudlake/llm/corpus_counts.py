@@ -74,12 +74,12 @@ def with_totals(rows: DataFrame, groups: int, hashes: Hashes,
         return pa.table({
             "bucket": pa.array(full.astype(np.int32)),
             "group": pa.array(np.full(len(full), group.column("group")[0].as_py(), np.int32)),
-            "keys": pa.array([keys[edges[b]:edges[b + 1]].tobytes() for b in full], pa.binary()),
+            "keys": pa.array([pack(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
             "counts": pa.array([pack(counts[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
         })
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k, np.uint64) for k in bucket.column("keys").to_pylist()]
+        parts = [unpack(k) for k in bucket.column("keys").to_pylist()]
         keys = np.concatenate(parts)
         counts = np.concatenate([unpack(c) for c in bucket.column("counts").to_pylist()]).astype(np.int64)
         order = np.argsort(keys)
@@ -104,7 +104,7 @@ def with_totals(rows: DataFrame, groups: int, hashes: Hashes,
     return rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(answer, schema)
 
 
-def text_slices(group: pa.Table, max_bytes: int = 2 << 20) -> Iterator[pa.Table]:
+def text_slices(group: pa.Table, max_bytes: int = 1 << 20) -> Iterator[pa.Table]:
     """The group's rows in parts that fit numpy's temporary arrays."""
     from fraudlake.llm.words import slices
 
