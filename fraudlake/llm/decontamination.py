@@ -175,7 +175,8 @@ def _match(text: Column, index: PrefixIndex, spark: SparkSession) -> Column:
                  for p in slices(pa.record_batch({"text": texts}), "text")]
         return pa.concat_arrays(parts) if parts else shared.value.matches(texts)
 
-    return F.arrow_udf(matches, MATCH_TYPE)(text)
+    # declared as such so that Spark never evaluates it twice for one row
+    return F.arrow_udf(matches, MATCH_TYPE).asNondeterministic()(text)
 
 
 def merge_spans(spans: pa.Array) -> pa.Array:

@@ -154,7 +154,8 @@ def identify_language(text: Column, model: LanguageModel, penalty: float = 3.0)
              pa.array(sets, pa.list_(pa.string())), pa.array(shares, pa.list_(pa.float64()))],
             names=["lang", "share", "langs", "shares"])
 
-    return F.arrow_udf(mixtures, MIXTURE_TYPE)(text)
+    # declared as such so that Spark never evaluates it twice for one row
+    return F.arrow_udf(mixtures, MIXTURE_TYPE).asNondeterministic()(text)
 
 
 def _has_letter(value: pa.Scalar, piece: int = 256) -> bool:

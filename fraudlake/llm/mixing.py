@@ -103,7 +103,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     a source without any token is used once.
     """
     docs = docs.drop(*RESULTS)
-    spark = docs.sparkSession
     source = row_key(source_col)
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col))
     sizes = stored(docs.select(source.alias("_source"), place.alias("_place"),

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.llm.batches import whole_groups
 from fraudlake.llm.components import connected_components
 from fraudlake.llm.tables import stored, table
 from fraudlake.llm.words import slices
@@ -112,55 +113,23 @@ class BitPlanes:
         return found
 
 
-def _block_links(radius: int):
-    """Links from every component inside a block to its smallest node, block by block.
-
-    Rows come sorted by mask, key and part; a block of two parts holds the rows
-    of both.
-    """
+def _block_links(radius: int, keys: list[str]):
+    """Links from every component inside a block to its smallest node, block by block."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            columns = [np.asarray(batch.column(c)) for c in ("mask", "key", "part", "node", "value")]
-            if rest is not None:
-                columns = [np.concatenate(pair) for pair in zip(rest, columns)]
-            yield from _links(columns, radius, last=False)
-            begun = _block_edges(columns)[-2] if len(columns[0]) else 0
-            rest = [c[begun:] for c in columns]
-        if rest is not None:
-            yield from _links(rest, radius, last=True)
+        for rows, edges in whole_groups(batches, keys):
+            nodes, values = rows.column("node").to_numpy(), rows.column("value").to_numpy().view(np.uint64)
+            larger, smallest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            several = np.flatnonzero(np.diff(edges) > 1)
+            for start, end in zip(edges[several].tolist(), edges[several + 1].tolist()):
+                for component in BitPlanes(values[start:end], radius).components():
+                    members = np.sort(nodes[start:end][component])
+                    larger.append(members[1:])
+                    smallest.append(np.full(len(members) - 1, members[0]))
+            yield pa.record_batch({"a": np.concatenate(larger), "b": np.concatenate(smallest)})
 
     return links
 
 
-def _block_edges(columns: list[np.ndarray]) -> np.ndarray:
-    mask, key, part = columns[:3]
-    new = (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]) | (part[1:] != part[:-1])
-    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(mask)]])
-
-
-def _links(columns: list[np.ndarray], radius: int, last: bool) -> Iterator[pa.RecordBatch]:
-    if not len(columns[0]):
-        return
-    edges = _block_edges(columns)
-    starts, ends = edges[:-1], edges[1:]
-    if not last:  # the last block may go on in the next batch
-        starts, ends = starts[:-1], ends[:-1]
-    several = ends - starts > 1
-    nodes, values = columns[3], columns[4].view(np.uint64)
-    found_a, found_b = [], []
-    for start, end in zip(starts[several].tolist(), ends[several].tolist()):
-        own = nodes[start:end]
-        for component in BitPlanes(values[start:end], radius).components():
-            members = own[component]
-            root = members.min()
-            others = members[members != root]
-            found_a.append(others)
-            found_b.append(np.full(len(others), root))
-    if found_a:
-        yield pa.record_batch({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
-
-
 def link_fingerprints(prints: DataFrame, radius: int, block_rows: int = 1 << 14) -> DataFrame:
     """(node, component) for every node that has a link.
 
@@ -180,7 +149,7 @@ def link_fingerprints(prints: DataFrame, radius: int, block_rows: int = 1 << 14)
               .select("mask", "key", "node", "value", F.explode(with_others).alias("part")))
     order = ["mask", "key", "part"]
     links = (blocks.repartition(*order).sortWithinPartitions(*order)
-             .mapInArrow(_block_links(radius), "a long, b long"))
+             .mapInArrow(_block_links(radius, order), "a long, b long"))
     return connected_components(links)
 
 
@@ -190,9 +159,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``value`` is the fingerprint and ``component`` the smallest id that can be
     reached over links of at most ``radius`` differing bits, the document's own
-    included.  Ids are longs; a row without an id keeps a null id and is compared
-    like any other, but names no component unless it has no named neighbour.
-    Texts without words share the fingerprint 0.
+    included.  Ids are longs.  Rows without an id get the component of their
+    fingerprint but link nothing; it is null if no other row has that fingerprint.
+    Null and empty texts have no words and share the fingerprint 0.
     """
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
                                 fingerprint(F.col(text_col), shingle).alias("value")))

@@ -129,7 +129,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, kept: np.ndarray = NOT_SPACE,
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 4 << 20):
+def slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 1 << 20):
     """Consecutive parts of a batch whose texts hold about ``max_bytes`` (one row at least)."""
     if not batch.num_rows:
         return
