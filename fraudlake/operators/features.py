@@ -110,12 +110,22 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
     part = Window.partitionBy("customer_id", "_b")
     by_time = part.orderBy("_ms")
     by_seq = part.orderBy("_ms", "txn_id")
+    up_to_now = by_time.rangeBetween(Window.unboundedPreceding, 0)
+
+    def before(length_ms: int):
+        """All rows older than the trailing window."""
+        return by_time.rangeBetween(Window.unboundedPreceding, -length_ms - 1)
+
     own = ~F.col("_ctx")
     sq = (amount * amount).cast(MONEY_SUM)
     framed = rows.select(
         "*",
-        F.count(F.lit(1)).over(by_time.rangeBetween(-COUNT_WINDOW_MS, 0)).alias("count_5m"),
-        F.sum(amount).over(by_time.rangeBetween(-SUM_WINDOW_MS, 0)).alias("sum_60m"),
+        # a trailing frame is the difference of two growing ones, which Spark keeps up
+        # row by row; a sliding frame would be summed anew for every row
+        (F.count(F.lit(1)).over(up_to_now)
+         - F.count(F.lit(1)).over(before(COUNT_WINDOW_MS))).alias("count_5m"),
+        (F.sum(amount).over(up_to_now) - F.coalesce(F.sum(amount).over(before(SUM_WINDOW_MS)), F.lit(0)))
+        .cast("decimal(22,2)").alias("sum_60m"),
         F.lag("_ms").over(by_seq).alias("_lag_ms"),
         F.lag("lat").over(by_seq).alias("_lag_lat"),
         F.lag("lon").over(by_seq).alias("_lag_lon"),

@@ -130,7 +130,8 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     A batch row wins when its txn_id is absent from Silver or it precedes the
     stored row in the keep order, so merging the same batch again finds no
     winner and writes nothing.  Only event-date partitions that gain or lose
-    a row are rewritten (dynamic partition overwrite).  The batch side (its
+    a row are rewritten (dynamic partition overwrite; a partition that loses its
+    last row is overwritten with an empty file).  The batch side (its
     ids, the winners, the touched dates) is broadcast when its checked size
     allows, so the stored table is scanned, never shuffled, and the date
     filter prunes its partitions.  Returns counts of the batch's winners,
@@ -160,11 +161,10 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     if n_winners == 0:
         return {"winners": 0, "partitions": 0, "rejected": n_rejected}
 
-    dates = (winners.select(F.col("event_date").alias("event_date"))
-             .union(winners.select(F.col("_old_date").alias("event_date")))
-             .filter(F.col("event_date").isNotNull()).distinct()
-             .checkpoint(eager=True))
-    touched = existing.join(checked_broadcast(dates), "event_date", "left_semi")
+    # as literals, so that the scan reads these partitions only
+    dates = [r[0] for r in winners.select("event_date").union(winners.select("_old_date"))
+             .dropna().distinct().collect()]
+    touched = existing.filter(F.col("event_date").isin(dates))
     keep = touched.join(checked_broadcast(winners.select("txn_id")), "txn_id", "left_anti")
     rebuilt = (keep.select(*SILVER_COLUMNS)
                .unionByName(winners.select(*SILVER_COLUMNS))
@@ -172,7 +172,11 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     (rebuilt.hint("rebalance", "event_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date").parquet(silver_path))
-    return {"winners": n_winners, "partitions": dates.count(), "rejected": n_rejected}
+    filled = {r[0] for r in rebuilt.select("event_date").distinct().collect()}
+    for date in set(dates) - filled:
+        (rebuilt.limit(0).drop("event_date").write.mode("overwrite")
+                .parquet(f"{silver_path.rstrip('/')}/event_date={date}"))
+    return {"winners": n_winners, "partitions": len(dates), "rejected": n_rejected}
 
 
 # ------------------------------------------------------------------ DuckDB statements

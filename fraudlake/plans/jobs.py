@@ -379,11 +379,12 @@ def export_history_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streaming
-def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """The feed laid out once as a file-stream source; returns (feed folder, schema).
+def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """The feed laid out as a file-stream source: (feed folder, schema, root of its outputs).
 
-    Each staging run writes into its own folder and marks it done at the end,
-    so a run that fails half way is never read and never appended to.
+    A feed is staged once, and again when its messages have changed; what is
+    streamed from it then starts anew.  Each staging run writes into its own folder
+    and marks it done at the end, so a run that fails half way is never read.
     """
     import uuid
 
@@ -391,22 +392,24 @@ def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str]:
     from fraudlake.sources.messages import stage_feed
     from fraudlake.sources.tables import list_names, touch
     inp = _inputs(spark, folder)
-    base = f"{_lake(spark, folder)}/stream/feed"
+    n, content = inp.messages().agg(
+        F.count("*"), F.bit_xor(F.xxhash64("partition", "offset", "timestamp", "value"))).first()
+    root = f"{_lake(spark, folder)}/stream/{n}-{(content or 0) & (2**64 - 1):016x}"
+    base = f"{root}/feed"
     done = list_names(spark, base, "_DONE-")
     if done:
-        return f"{base}/run-{done[0][len('_DONE-'):]}", _schema_json(inp)
+        return f"{base}/run-{done[0][len('_DONE-'):]}", _schema_json(inp), root
     run = uuid.uuid4().hex[:12]
     checkpoint_dir(spark)
     stage_feed(inp.messages(), f"{base}/run-{run}", 2000)
     touch(spark, f"{base}/_DONE-{run}")
-    return f"{base}/run-{run}", _schema_json(inp)
+    return f"{base}/run-{run}", _schema_json(inp), root
 
 
 def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into Bronze (and its quarantine) until all messages are in."""
     from fraudlake.streaming.ingest import read_event_stream, start_bronze_ingestion
-    feed, schema = _staged_feed(spark, folder)
-    root = f"{_lake(spark, folder)}/stream"
+    feed, schema, root = _staged_feed(spark, folder)
     bronze = f"{root}/bronze"
     for query in start_bronze_ingestion(read_event_stream(spark, feed, 2000), schema, bronze,
                                         f"{root}/quarantine", f"{root}/_checkpoints"):
@@ -418,8 +421,7 @@ def _window_monitor(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.streaming.ingest import (
         decoded_stream, latest_window_versions, read_event_stream, start_window_monitor,
         window_stats_stream)
-    feed, schema = _staged_feed(spark, folder)
-    root = f"{_lake(spark, folder)}/stream"
+    feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
     out = f"{root}/window_monitor"
@@ -438,8 +440,7 @@ def enrich_stream_with_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the decoded events against the monitor's final window statistics."""
     from fraudlake.streaming.ingest import decoded_stream, enrich_with_windows, read_event_stream
     stats = _window_monitor(spark, folder)
-    feed, schema = _staged_feed(spark, folder)
-    root = f"{_lake(spark, folder)}/stream"
+    feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
     out = f"{root}/enriched"
@@ -453,8 +454,7 @@ def enrich_stream_with_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed events without producer retries, within the watermark."""
     from fraudlake.streaming.ingest import decoded_stream, read_event_stream, start_dedup
-    feed, schema = _staged_feed(spark, folder)
-    root = f"{_lake(spark, folder)}/stream"
+    feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
     out = f"{root}/deduplicated"
@@ -539,7 +539,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.ml.functions import vector_to_array
     from fraudlake.operators.model import fill_features, load_model, save_model
-    model = _saved_model(spark, folder)
+    model = _train(spark, folder).model
     copy_path = f"{_lake(spark, folder)}/models/fraud_gbt_roundtrip"
     save_model(model, copy_path)
     loaded = load_model(copy_path)
@@ -593,20 +593,17 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """
     from fraudlake.operators.features import merchant_label_rate
     from fraudlake.streaming.ingest import decoded_stream, read_event_stream
+    from fraudlake.session import checkpoint_dir
     from fraudlake.streaming.scoring import score_stream
-    from fraudlake.sources.tables import path_exists
     model = _saved_model(spark, folder)
-    profile_path = table_path(_lake(spark, folder), "gold", "customer_profiles")
-    if path_exists(spark, f"{profile_path}/_SUCCESS"):
-        profiles = read_table(spark, profile_path)
-    else:
-        profiles = customer_profiles(spark, folder)
-    silver = _inputs(spark, folder).silver()
-    feed, schema = _staged_feed(spark, folder)
-    root = f"{_lake(spark, folder)}/stream"
+    checkpoint_dir(spark)
+    # stored before the stream starts, so that no micro-batch computes them again
+    profiles = customer_profiles(spark, folder).checkpoint()
+    rates = merchant_label_rate(_inputs(spark, folder).silver()).checkpoint()
+    feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
-    alerts = score_stream(events, model, profiles, merchant_label_rate(silver), ALERT_THRESHOLD)
+    alerts = score_stream(events, model, profiles, rates, ALERT_THRESHOLD)
     out = f"{root}/live_alerts"
     query = (alerts.writeStream.format("parquet")
              .option("checkpointLocation", f"{root}/_checkpoints/live_alerts")

@@ -126,6 +126,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def set_file_order(spark: SparkSession, folder: str) -> None:
+    """Set the modification times of the folder's part files to follow their numbers, a second apart."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((s for s in fs.listStatus(jpath) if s.getPath().getName().startswith("part-")),
+                   key=lambda s: s.getPath().getName())
+    if parts:
+        first = max(s.getModificationTime() for s in parts) - 1000 * len(parts)
+        for i, status in enumerate(parts):
+            fs.setTimes(status.getPath(), first + 1000 * i, -1)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
