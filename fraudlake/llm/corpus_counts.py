@@ -36,6 +36,21 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts from 1 on, most of which are 1: a bit for each, and the larger ones."""
+    more = counts > 1
+    return len(counts).to_bytes(8, "little") + np.packbits(more).tobytes() + pack(counts[more])
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    end = 8 + -(-size // 8)
+    more = np.unpackbits(np.frombuffer(data[8:end], np.uint8), count=size).astype(bool)
+    counts = np.ones(size, np.int64)
+    counts[more] = unpack(data[end:])
+    return counts
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct values and how often each occurs."""
     ordered = np.sort(hashes)
@@ -75,13 +90,13 @@ def with_totals(rows: DataFrame, groups: int, hashes: Hashes,
             "bucket": pa.array(full.astype(np.int32)),
             "group": pa.array(np.full(len(full), group.column("group")[0].as_py(), np.int32)),
             "keys": pa.array([pack(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
-            "counts": pa.array([pack(counts[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
+            "counts": pa.array([pack_counts(counts[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
         })
 
     def add_up(bucket: pa.Table) -> pa.Table:
         parts = [unpack(k) for k in bucket.column("keys").to_pylist()]
         keys = np.concatenate(parts)
-        counts = np.concatenate([unpack(c) for c in bucket.column("counts").to_pylist()]).astype(np.int64)
+        counts = np.concatenate([unpack_counts(c) for c in bucket.column("counts").to_pylist()])
         order = np.argsort(keys)
         keys = keys[order]
         new = np.ones(len(keys), bool)
@@ -91,12 +106,12 @@ def with_totals(rows: DataFrame, groups: int, hashes: Hashes,
         totals[order] = np.repeat(np.add.reduceat(counts[order], first), np.diff(np.append(first, len(keys))))
         answers = np.split(totals, np.cumsum([len(p) for p in parts])[:-1])
         return pa.table({"group": bucket.column("group"), "bucket": bucket.column("bucket"),
-                         "totals": pa.array([pack(a) for a in answers], pa.binary())})
+                         "totals": pa.array([pack_counts(a) for a in answers], pa.binary())})
 
     def answer(group: pa.Table, answers: pa.Table) -> pa.Table:
         order = np.argsort(answers.column("bucket").to_numpy())
         packed = answers.column("totals").to_pylist()
-        totals = np.concatenate([np.zeros(0, np.int64), *(unpack(packed[i]).astype(np.int64) for i in order)])
+        totals = np.concatenate([np.zeros(0, np.int64), *(unpack_counts(packed[i]) for i in order)])
         return finish(group, distinct(hashes(group))[0], totals)
 
     sent = rows.groupBy("group").applyInArrow(send, "bucket int, group int, keys binary, counts binary")

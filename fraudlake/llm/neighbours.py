@@ -133,14 +133,14 @@ def _hashed(hashing: Hashing):
         vectors = _matrix(part.column("vector"))
         places = hashing.places(vectors / _norms(vectors)[:, None])
         home = hashing.buckets(np.floor(places))
-        number = np.arange(hashing.tables)
+        number = np.arange(hashing.tables) + (vectors.shape[1] << 8)  # lengths never share a bucket
         asks = np.asarray(part.column("asks"))
         row, bucket = [], []
         for i, asking in enumerate(asks):
-            for t in number:
+            for t in range(hashing.tables):
                 own = hashing.buckets(hashing.probe(places[i, t])) if asking else home[i, t:t + 1]
                 row.append(np.full(len(own), i))
-                bucket.append(own ^ t)
+                bucket.append(own ^ number[t])
         taken = part.take(pa.array(np.concatenate(row)))
         return pa.record_batch({"bucket": np.concatenate(bucket), "asks": taken.column("asks"),
                                 "id": taken.column("id"), "vector": taken.column("vector")})

@@ -36,8 +36,8 @@ class Vocabulary:
 
     @classmethod
     def from_pieces(cls, pieces: Iterable[str]) -> Vocabulary:
-        """Pieces by falling frequency; their probabilities follow Zipf's law."""
-        scores = {piece: -math.log(rank) for rank, piece in enumerate(dict.fromkeys(pieces), 1) if piece}
+        """Pieces by falling frequency; their probabilities follow the Zipf-Mandelbrot law."""
+        scores = {piece: -math.log(rank + 2.7) for rank, piece in enumerate(dict.fromkeys(pieces), 1) if piece}
         unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         endings = {piece[i:]: None for piece in scores for i in range(1, len(piece))}
         return cls(endings | scores, unknown)
