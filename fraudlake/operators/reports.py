@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions.columns import (
-    ratio_pct_half_up, safe_ratio, since_midnight, utc_hour, utc_month_start,
+    new_device, ratio_pct_half_up, safe_ratio, since_midnight, utc_hour,
+    utc_month_start,
 )
 from fraudlake.operators.quality import SILVER_CTE
 
@@ -103,6 +104,41 @@ def channel_fraud_breakdown(silver: DataFrame) -> DataFrame:
                   .withColumn("fraud_rate_pct", ratio_pct_half_up("frauds", "transactions", 3)))
 
 
+def new_device_fraud_lift(silver: DataFrame) -> DataFrame:
+    """Fraud rates of never-seen and known devices per channel and month, and their quotient."""
+    rows = silver.filter(F.col("is_fraud").isNotNull()).withColumn("new", new_device("device_id") == 1)
+    counts = rows.groupBy("channel", utc_month_start("event_ts").cast("date").alias("month")).agg(
+        F.count_if("new").alias("new_transactions"),
+        F.count_if(F.col("new") & _fraud()).alias("new_frauds"),
+        F.count_if(~F.col("new")).alias("known_transactions"),
+        F.count_if(~F.col("new") & _fraud()).alias("known_frauds"))
+    return (counts.withColumn("new_fraud_rate", F.try_divide("new_frauds", "new_transactions"))
+                  .withColumn("known_fraud_rate", F.try_divide("known_frauds", "known_transactions"))
+                  .withColumn("lift", F.try_divide("new_fraud_rate", "known_fraud_rate")))
+
+
+def common_point_of_purchase(silver: DataFrame, days: int = 30) -> DataFrame:
+    """Merchants where cards were used in the ``days`` before their first fraud.
+
+    Rows are reduced to one per merchant and card before merchants are counted, so
+    a marketplace's cards are never gathered in one task.
+    """
+    first = silver.filter("is_fraud").groupBy("card_hash").agg(F.min("event_ts").alias("first_fraud"))
+    wait = F.unix_millis("first_fraud") - F.unix_millis("event_ts")
+    exposed = F.when((wait > 0) & (wait <= days * 86_400_000), F.col("event_ts"))
+    cards = (silver.filter(~F.coalesce("is_fraud", F.lit(False)))
+                   .select("merchant_id", "card_hash", "event_ts").join(first, "card_hash", "left")
+                   .groupBy("merchant_id", "card_hash")
+                   .agg(F.min(exposed).alias("first_ts"), F.max(exposed).alias("last_ts")))
+    return (cards.groupBy("merchant_id")
+                 .agg(F.count("*").alias("cards"), F.count("first_ts").alias("defrauded_cards"),
+                      F.min("first_ts").alias("first_exposed_ts"), F.max("last_ts").alias("last_exposed_ts"))
+                 .filter("defrauded_cards > 0")
+                 .select("merchant_id", "cards", "defrauded_cards",
+                         (F.col("defrauded_cards") / F.col("cards")).alias("defrauded_share"),
+                         "first_exposed_ts", "last_exposed_ts"))
+
+
 def daily_fraud_trend(silver: DataFrame) -> DataFrame:
     """Per UTC event date: volume, distinct customers, spend, frauds and fraud amount."""
     return (silver.groupBy("event_date")
@@ -310,3 +346,30 @@ SELECT merchant_id, transactions, frauds, frauds / transactions AS fraud_rate,
 FROM m WHERE transactions >= 50
 ORDER BY fraud_rate DESC, frauds DESC, merchant_id
 """
+
+COMMON_POINT_OF_PURCHASE_SQL = SILVER_CTE + """,
+first AS (SELECT card_hash, min(event_ts) AS first_fraud FROM silver WHERE is_fraud GROUP BY card_hash),
+purchases AS (
+  SELECT s.merchant_id, s.card_hash, s.event_ts,
+         coalesce(f.first_fraud > s.event_ts AND f.first_fraud <= s.event_ts + INTERVAL 30 DAY, false) AS exposed
+  FROM silver s LEFT JOIN first f USING (card_hash) WHERE s.is_fraud IS NOT TRUE)
+SELECT merchant_id, count(DISTINCT card_hash) AS cards,
+       count(DISTINCT card_hash) FILTER (exposed) AS defrauded_cards,
+       count(DISTINCT card_hash) FILTER (exposed) / count(DISTINCT card_hash) AS defrauded_share,
+       min(event_ts) FILTER (exposed) AS first_exposed_ts, max(event_ts) FILTER (exposed) AS last_exposed_ts
+FROM purchases GROUP BY merchant_id HAVING count(*) FILTER (exposed) > 0
+"""
+
+NEW_DEVICE_FRAUD_LIFT_SQL = SILVER_CTE + """,
+counts AS (
+  SELECT channel, date_trunc('month', event_ts)::DATE AS month,
+         count(*) FILTER (coalesce(contains(device_id, 'NUEVO'), false)) AS new_transactions,
+         count(*) FILTER (coalesce(contains(device_id, 'NUEVO'), false) AND is_fraud) AS new_frauds,
+         count(*) FILTER (NOT coalesce(contains(device_id, 'NUEVO'), false)) AS known_transactions,
+         count(*) FILTER (NOT coalesce(contains(device_id, 'NUEVO'), false) AND is_fraud) AS known_frauds
+  FROM silver WHERE is_fraud IS NOT NULL GROUP BY ALL)
+SELECT *, new_frauds / nullif(new_transactions, 0) AS new_fraud_rate,
+       known_frauds / nullif(known_transactions, 0) AS known_fraud_rate,
+       (new_frauds / nullif(new_transactions, 0)) / nullif(known_frauds / nullif(known_transactions, 0), 0) AS lift
+FROM counts
+"""

@@ -162,6 +162,16 @@ def channel_fraud_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return rp.channel_fraud_breakdown(_inputs(spark, folder).silver())
 
 
+def new_device_fraud_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rates of never-seen against known devices per channel and month."""
+    return rp.new_device_fraud_lift(_inputs(spark, folder).silver())
+
+
+def common_point_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants where cards were used shortly before their first fraud."""
+    return rp.common_point_of_purchase(_inputs(spark, folder).silver())
+
+
 def daily_fraud_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, spend, distinct customers, frauds and fraud amount."""
     return rp.daily_fraud_trend(_inputs(spark, folder).silver())
