@@ -4,7 +4,7 @@ Skew-safe windows
 -----------------
 A customer, or the marketplace merchant, may hold a large share of all rows,
 so no window here is partitioned by the customer alone.  Rows are split into
-time buckets of ``bucket_ms`` (one UTC day by default) and windows run per
+time buckets of ``bucket_ms`` (four hours by default) and windows run per
 (customer, bucket):
 
 * trailing frames ([t - 5 min, t] counts, [t - 60 min, t] sums) see the tail
@@ -18,22 +18,22 @@ time buckets of ``bucket_ms`` (one UTC day by default) and windows run per
 The summary is joined back on (customer, bucket), the key the rows are
 already partitioned by, so the large side is shuffled once.  Whole-history
 statistics (mean, standard deviation) are map-side combined aggregates that
-ride on the same summary.  Customers holding a large share of all rows get
-buckets as short as the longest frame (one hour), so one customer never
-fills one task.  The result is exact: identical to unbucketed windows for
-any bucket length not shorter than the lookback.
+ride on the same summary.  The result is exact: identical to unbucketed windows
+for any bucket length not shorter than the lookback.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.columns import haversine_km, log_amount, new_device, odd_hour, utc_date
 from fraudlake.operators.joins import checked_broadcast
 from fraudlake.operators.quality import SILVER_CTE as _SILVER_CTE
 
-DAY_MS = 86_400_000
+# Short enough to spread one customer's history over many tasks, and long enough that
+# few rows (those of the last hour of a bucket) are needed twice.
+BUCKET_MS = 14_400_000
 COUNT_WINDOW_MS = 300_000
 SUM_WINDOW_MS = 3_600_000
 MONEY_SUM = "decimal(38,4)"
@@ -43,34 +43,8 @@ def _ms() -> Column:
     return F.unix_millis("event_ts")
 
 
-# A customer is hot when it holds more than HOT_SHARE of all rows and more than
-# HOT_MIN_ROWS rows; hot customers get buckets as short as the longest frame.
-HOT_SHARE = 0.001
-HOT_MIN_ROWS = 100_000
-HOT_BUCKET_MS = SUM_WINDOW_MS
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
-             min_rows: int = HOT_MIN_ROWS) -> list:
-    """Keys holding more than ``share`` of all rows (and ``min_rows``).
-
-    There are at most 1 / share of them, which makes the list safe to ship to
-    every task.  One job: the distributed top of the per-key counts (combined
-    map-side), with the total observed on the way.
-    """
-    limit = int(1 / share) + 1
-    obs = Observation("rows_per_key")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = (counts.observe(obs, F.sum("_n").alias("total"))
-                 .orderBy(F.col("_n").desc()).limit(limit).collect())
-    total = obs.get["total"] or 0
-    return [r[key] for r in top if r["_n"] > max(share * total, min_rows)]
-
-
-def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
-                     lookback_ms: int = SUM_WINDOW_MS, carry: tuple[str, ...] = (),
-                     hot_share: float | None = HOT_SHARE, hot_min_rows: int = HOT_MIN_ROWS,
-                     hot_bucket_ms: int = HOT_BUCKET_MS) -> DataFrame:
+def customer_history(silver: DataFrame, bucket_ms: int = BUCKET_MS,
+                     lookback_ms: int = SUM_WINDOW_MS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per Silver row: previous event, trailing frames and strictly-earlier sums.
 
     Columns added: ``prev_ms, prev_lat, prev_lon`` (previous row by (event_ts,
@@ -81,26 +55,18 @@ def customer_history(silver: DataFrame, bucket_ms: int = DAY_MS,
     to pass through.  ``silver`` is read twice (the rows, and the map-side
     combined bucket summary), so a derived Silver should be materialized
     first; a stored Silver table is simply scanned twice.
-
-    Customers holding more than ``hot_share`` of all rows (and more than
-    ``hot_min_rows``) get buckets of ``hot_bucket_ms`` instead, so even a
-    customer with a third of the table is spread over thousands of tasks;
-    ``hot_share=None`` skips the check.
     """
-    if min(bucket_ms, hot_bucket_ms) < lookback_ms:
-        raise ValueError("bucket lengths must be at least lookback_ms")
-    hot = hot_keys(silver, "customer_id", hot_share, hot_min_rows) if hot_share else []
-    length = (F.when(F.col("customer_id").isin(hot), F.lit(hot_bucket_ms))
-              .otherwise(F.lit(bucket_ms)) if hot else F.lit(bucket_ms))
+    if bucket_ms < lookback_ms:
+        raise ValueError("bucket_ms must be at least lookback_ms")
     amount = F.col("amount")
     carry = tuple(c for c in carry if c not in ("txn_id", "customer_id", "event_ts", "amount",
                                                 "lat", "lon"))
     home = silver.select(
         "txn_id", "customer_id", "event_ts", "amount", "lat", "lon", *carry,
-        _ms().alias("_ms"), F.floor(_ms() / length).alias("_b"),
+        _ms().alias("_ms"), F.floor(_ms() / bucket_ms).alias("_b"),
         F.lit(False).alias("_ctx"))
     # context rows only feed the frames; carried columns are blanked to keep them narrow
-    context = (home.filter(F.col("_ms") >= (F.col("_b") + 1) * length - lookback_ms)
+    context = (home.filter(F.col("_ms") >= (F.col("_b") + 1) * bucket_ms - lookback_ms)
                    .select(*[F.lit(None).cast(home.schema[c].dataType).alias(c)
                              if c in carry else F.col(c) for c in home.columns])
                    .withColumn("_b", F.col("_b") + 1)
@@ -268,7 +234,7 @@ def with_movement(hist: DataFrame) -> DataFrame:
                             .otherwise(F.lit(0.0))))
 
 
-def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = True,
+def feature_table(silver: DataFrame, bucket_ms: int = BUCKET_MS, rounded: bool = True,
                   point_in_time: bool = False, with_label: bool = False) -> DataFrame:
     """The Gold feature table: one row per Silver row, nine features in model order.
 
@@ -306,7 +272,7 @@ def feature_table(silver: DataFrame, bucket_ms: int = DAY_MS, rounded: bool = Tr
     )
 
 
-def point_in_time_features(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def point_in_time_features(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Leak-free z-score and merchant fraud rate from strictly earlier rows only."""
     hist = customer_history(silver, bucket_ms)
     z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
@@ -317,31 +283,31 @@ def point_in_time_features(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFr
                         F.col("rate_before").alias("merchant_fraud_rate_pit")))
 
 
-def previous_event(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def previous_event(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """The customer's previous position and the hours since it; null on the first row."""
     hist = with_movement(customer_history(silver, bucket_ms))
     return hist.select("txn_id", "customer_id", "prev_lat", "prev_lon", "elapsed_hours")
 
 
-def geo_distance(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def geo_distance(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Kilometres from the previous event; 0 on the first row or a missing position."""
     hist = with_movement(customer_history(silver, bucket_ms))
     return hist.select("txn_id", "customer_id", "geo_distance_km")
 
 
-def geo_speed(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def geo_speed(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Implied km/h from the previous event; 0 when no time has passed."""
     hist = with_movement(customer_history(silver, bucket_ms))
     return hist.select("txn_id", "customer_id", "geo_speed_kmh")
 
 
-def trailing_count(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def trailing_count(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """The customer's rows in [t - 5 min, t], both ends inclusive."""
     hist = customer_history(silver, bucket_ms)
     return hist.select("txn_id", "customer_id", F.col("count_5m").alias("txn_count_5m"))
 
 
-def trailing_sum(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def trailing_sum(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """The customer's spend in [t - 60 min, t]; null if it does not fit decimal(12,2)."""
     hist = customer_history(silver, bucket_ms)
     return hist.select("txn_id", "customer_id",
@@ -349,7 +315,7 @@ def trailing_sum(silver: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
 
 
 def amount_zscore(silver: DataFrame, point_in_time: bool = False,
-                  bucket_ms: int = DAY_MS) -> DataFrame:
+                  bucket_ms: int = BUCKET_MS) -> DataFrame:
     """The amount standardised against the customer's whole (or strictly earlier) history."""
     hist = customer_history(silver, bucket_ms)
     if point_in_time:

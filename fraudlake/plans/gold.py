@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.operators.alerts import daily_confusion, raise_alerts
 from fraudlake.operators.features import feature_table
 from fraudlake.sources.scores import with_chosen_score
-from fraudlake.sources.tables import read_table, table_path
-
-
-def _write_observed(df: DataFrame, path: str, name: str, **extra) -> dict:
-    obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in extra.items()]
-    df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
-    return {k: int(v) for k, v in obs.get.items()}
+from fraudlake.sources.tables import read_table, table_path, write_tables
 
 
 def pipeline_summary(features: DataFrame, alerts: DataFrame, max_kmh: float = 900.0,
@@ -32,19 +25,13 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, scores: DataFrame, root
                  min_alerts: int = 3) -> dict[str, int]:
     """Overwrite Gold features, alerts and model-daily tables; return their counts.
 
-    Row counts (and the count of impossible-travel rows) are observed while
-    each table is written, so no table is read twice; the repeat-customer
-    count is aggregated from the written alert table.
+    The counts come from the written tables, of which one column is read at most.
     """
-    feats = feature_table(silver)
-    f = _write_observed(feats, table_path(root, "gold", "features"), "gold_features",
-                        impossible=F.count_if(F.col("geo_speed_kmh") > max_kmh))
     scored = with_chosen_score(silver, scores)
-    a = _write_observed(raise_alerts(scored, threshold), table_path(root, "gold", "alerts"),
-                        "gold_alerts")
-    d = _write_observed(daily_confusion(spark, scored, as_of, 30, threshold),
-                        table_path(root, "gold", "model_daily"), "gold_daily")
-    repeat = (read_table(spark, table_path(root, "gold", "alerts"))
-              .groupBy("customer_id").count().filter(F.col("count") >= min_alerts).count())
-    return {"feature_rows": f["rows"], "alert_rows": a["rows"], "daily_rows": d["rows"],
-            "impossible_travel_rows": f["impossible"], "repeat_customers": int(repeat)}
+    rows = write_tables({"features": feature_table(silver),
+                         "alerts": raise_alerts(scored, threshold),
+                         "model_daily": daily_confusion(spark, scored, as_of, 30, threshold)}, root)
+    summary = pipeline_summary(read_table(spark, table_path(root, "gold", "features")),
+                               read_table(spark, table_path(root, "gold", "alerts")), max_kmh, min_alerts)
+    return {"feature_rows": rows["features"], "alert_rows": rows["alerts"],
+            "daily_rows": rows["model_daily"], **summary}

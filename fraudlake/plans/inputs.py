@@ -17,10 +17,9 @@ from fraudlake.operators.quality import build_silver
 from fraudlake.schema import (
     MERCHANT_SCHEMA, MESSAGE_SCHEMA, RAW_HISTORY_SCHEMA, SCORE_SCHEMA, SILVER_COLUMNS,
 )
-from fraudlake.session import checkpoint_dir
 from fraudlake.sources.history import read_transactions, to_bronze
 from fraudlake.sources.scores import with_chosen_score
-from fraudlake.sources.tables import read_input
+from fraudlake.sources.tables import read_input, stored
 
 
 @dataclass
@@ -45,7 +44,7 @@ class Inputs:
         return to_bronze(self.raw_history())
 
     def silver(self, materialize: bool = False) -> DataFrame:
-        """Silver rows; ``materialize`` writes them once to the checkpoint folder.
+        """Silver rows; ``materialize`` writes them once, as Parquet.
 
         Jobs that read Silver in several branches materialize it, so the
         deduplication shuffle runs once and every branch scans the result.
@@ -54,8 +53,7 @@ class Inputs:
             return self.spark.read.parquet(self.silver_path).select(*SILVER_COLUMNS)
         silver = build_silver(self.bronze())[0]
         if materialize:
-            checkpoint_dir(self.spark)
-            silver = silver.checkpoint(eager=True)
+            silver = stored(silver)
         return silver
 
     def rejected(self) -> DataFrame:

@@ -19,7 +19,7 @@ from fraudlake.plans.inputs import Inputs
 from fraudlake.schema import BRONZE_COLUMNS
 from fraudlake.session import lake_root
 from fraudlake.sources.scores import latest_scores
-from fraudlake.sources.tables import read_table, table_path, write_table
+from fraudlake.sources.tables import read_table, stored, table_path, write_table
 
 AS_OF = "2026-03-31"
 ALERT_THRESHOLD = 0.55
@@ -511,7 +511,8 @@ def _train(spark: SparkSession, folder: str):
     from fraudlake.operators.features import feature_table
     from fraudlake.operators.model import save_model, train_model
     silver = _inputs(spark, folder).silver(materialize=True)
-    feats = feature_table(silver, point_in_time=True, with_label=True)
+    # fitting and evaluation read the features several times
+    feats = stored(feature_table(silver, point_in_time=True, with_label=True))
     result, _ = train_model(feats)
     save_model(result.model, _model_path(spark, folder))
     return result
@@ -600,20 +601,19 @@ def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
     Customer profiles and merchant fraud rates come from the Silver history;
     the per-customer recent events and last position are kept in stream state.
+    Producer retries raise no second alert.
     """
     from fraudlake.operators.features import merchant_label_rate
-    from fraudlake.streaming.ingest import decoded_stream, read_event_stream
-    from fraudlake.session import checkpoint_dir
+    from fraudlake.streaming.ingest import decoded_stream, dedup_stream, read_event_stream
     from fraudlake.streaming.scoring import score_stream
     model = _saved_model(spark, folder)
-    checkpoint_dir(spark)
     # stored before the stream starts, so that no micro-batch computes them again
-    profiles = customer_profiles(spark, folder).checkpoint()
-    rates = merchant_label_rate(_inputs(spark, folder).silver()).checkpoint()
+    profiles = customer_profiles(spark, folder)
+    rates = stored(merchant_label_rate(_inputs(spark, folder).silver()))
     feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
-    alerts = score_stream(events, model, profiles, rates, ALERT_THRESHOLD)
+    alerts = score_stream(dedup_stream(events), model, profiles, rates, ALERT_THRESHOLD, "timestamp")
     out = f"{root}/live_alerts"
     query = (alerts.writeStream.format("parquet")
              .option("checkpointLocation", f"{root}/_checkpoints/live_alerts")

@@ -14,7 +14,7 @@ from fraudlake.plans.gold import refresh_gold
 from fraudlake.plans.inputs import Inputs
 from fraudlake.plans.reports import run_reports
 from fraudlake.session import lake_root
-from fraudlake.sources.tables import read_table, table_path, write_table
+from fraudlake.sources.tables import read_table, refresh_catalog, table_path, write_table
 
 
 def run_nightly(spark: SparkSession, folder: str, as_of: str, root: str | None = None,
@@ -33,6 +33,7 @@ def run_nightly(spark: SparkSession, folder: str, as_of: str, root: str | None =
     counts["quarantine"] = write_table(rejected, table_path(root, "silver", "quarantine"))
     counts["silver"] = write_table(silver, table_path(root, "silver", "transactions"),
                                    ["event_date"])
+    refresh_catalog(spark, root)
     stored = Inputs(spark, folder, silver_path=table_path(root, "silver", "transactions"))
     counts.update(refresh_gold(spark, stored.silver(), stored.scores(), root, as_of))
     reports = run_reports(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudlake.session import checkpoint_dir
 
 log = logging.getLogger("fraudlake")
 
@@ -34,21 +36,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> int:
     """Overwrite the table at ``path`` and return the number of rows written.
 
-    The count is observed while writing, so it costs no extra pass.
+    The count comes from the written files' footers, so no row is read again.
     """
-    obs = Observation(f"rows:{path}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    schema = df.schema
     if partition_by:
         # cluster rows by the partition columns, so each task writes a few
         # partition folders instead of a small file into every folder;
         # adaptive execution splits a large partition value into
         # advisory-size tasks and merges small ones
-        observed = observed.hint("rebalance", *partition_by)
-    writer = observed.write.mode("overwrite").format(fmt)
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = int(obs.get["rows"])
+    rows = df.sparkSession.read.schema(schema).format(fmt).load(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
@@ -57,12 +58,38 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder and read back.
+
+    For results that several branches of a job read: each reads only the columns it
+    needs, and a lost executor costs no more than reading again.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_tables(tables: dict[str, DataFrame], root: str, layer: str = "gold",
                  fmt: str = "parquet") -> dict[str, int]:
     """Overwrite each table under ``root/layer`` and return the written row counts."""
-    return {name: write_table(df, table_path(root, layer, name),
-                              LAYER_TABLES.get(layer, {}).get(name), fmt)
-            for name, df in tables.items()}
+    counts = {name: write_table(df, table_path(root, layer, name),
+                                LAYER_TABLES.get(layer, {}).get(name), fmt)
+              for name, df in tables.items()}
+    if tables:
+        refresh_catalog(next(iter(tables.values())).sparkSession, root)
+    return counts
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> None:
+    """Let the tables of ``create_layers`` see what is stored under ``root``, new partitions included."""
+    for layer, tables in LAYER_TABLES.items():
+        for name, partitions in tables.items():
+            table = f"{layer}.{name}"
+            if spark.catalog.tableExists(table) and path_exists(spark, table_path(root, layer, name)):
+                if partitions:
+                    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+                spark.catalog.refreshTable(table)
 
 
 def register_tables(spark: SparkSession, root: str, names: dict[str, str],
@@ -84,8 +111,9 @@ def register_tables(spark: SparkSession, root: str, names: dict[str, str],
 def create_layers(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
     """Idempotently create the bronze/silver/gold databases and their tables.
 
-    Each table is an external table at ``root/layer/name``; creating twice
-    changes nothing.  Returns the qualified table names.
+    Each table is an external table at ``root/layer/name`` and shows the rows that
+    are stored there already; creating twice changes nothing.  Returns the
+    qualified table names.
     """
     from fraudlake.schema import TXN_SCHEMA
 
@@ -116,6 +144,7 @@ def create_layers(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
                 f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({ddl[(layer, name)]}) "
                 f"USING {fmt}{part} LOCATION '{table_path(root, layer, name)}'")
             created.append(f"{layer}.{name}")
+    refresh_catalog(spark, root)
     return created
 
 

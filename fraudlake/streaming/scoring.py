@@ -7,9 +7,10 @@ tables supply the rest: the customer profile (amount mean and spread, and
 the last historical position that seeds the state) and the merchant fraud
 rates.  Each micro-batch's events of a customer are taken in time order;
 an event that arrives after later ones is still scored, against the state
-as it stands, and does not revise rows already emitted.  State expires a
-long time after a customer was last seen (the previous event may be days
-old).
+as it stands, and does not revise rows already emitted.  Producer retries are
+to be dropped before (``ingest.dedup_stream``), as they would count twice.
+State expires a long time after a customer was last seen (the previous event
+may be days old).
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def _live_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     keep = all_ms >= newest - SUM_WINDOW_MS
     state.update((last_ms, last_txn, last_lat, last_lon,
                   [int(x) for x in all_ms[keep]], [int(x) for x in all_cents[keep]]))
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + STATE_TTL_MS)
+    # the first batch has no watermark yet
+    state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), int(pdf["seen_ms"].max())) + STATE_TTL_MS)
     out = pd.DataFrame({
         "txn_id": pdf["txn_id"].to_numpy(), "customer_id": pdf["customer_id"].to_numpy(),
         "ms": ms, "txn_count_5m": count.astype(np.int32), "sum_60m_cents": total.astype(np.int64),
@@ -139,15 +141,17 @@ def _live_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     yield out
 
 
-def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFrame) -> DataFrame:
+def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFrame,
+                  appended: str | None = None) -> DataFrame:
     """The nine Gold features for a stream of decoded events.
 
     ``profiles`` is the customer profile table; ``merchant_rates`` has
     ``merchant_id, merchant_fraud_rate`` (a checked broadcast).  State
-    expiry runs on a watermark over the micro-batch time, not the event
-    time, so no event is dropped as late: one arriving after later ones is
-    still scored, against the state as it stands.  A customer's state
-    expires ``STATE_TTL_MS`` after it was last seen.
+    expiry runs on the watermark of the ``appended`` column, which deduplicated
+    events have, or else on one over the micro-batch time.  It never runs on the
+    event time, so no event is dropped for happening before others: it is
+    scored against the state as it stands.  A customer's state expires
+    ``STATE_TTL_MS`` after it was last seen.
     """
     # profiles grow with the customers: broadcast only when the count allows,
     # otherwise every micro-batch joins them by customer
@@ -157,13 +161,14 @@ def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFr
         F.unix_millis("last_event_ts").alias("prof_last_ms"),
         F.col("last_lat").alias("prof_last_lat"), F.col("last_lon").alias("prof_last_lon")))
     rates = checked_broadcast(merchant_rates.select("merchant_id", "merchant_fraud_rate"))
-    base = (events.withColumn("_seen", F.current_timestamp())
-                  .withWatermark("_seen", "1 minute")
-                  .join(prof, "customer_id", "left")
-                  .join(rates, "merchant_id", "left"))
+    if appended is None:
+        appended = "_seen"
+        events = events.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", "1 minute")
+    base = events.join(prof, "customer_id", "left").join(rates, "merchant_id", "left")
     keyed = base.select(
         "txn_id", "customer_id", F.unix_millis("event_ts").alias("ms"),
-        (F.col("amount") * 100).cast("bigint").alias("cents"), "lat", "lon", "_seen",
+        (F.col("amount") * 100).cast("bigint").alias("cents"), "lat", "lon",
+        F.col(appended).alias("_seen"), F.unix_millis(appended).alias("seen_ms"),
         "prof_last_ms", "prof_last_lat", "prof_last_lon",
         F.col("amount").cast("double").alias("amount_d"), "device_id", "is_fraud",
         "merchant_fraud_rate", F.col("prof_n").cast("bigint").alias("prof_n"),
@@ -191,7 +196,8 @@ def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFr
 
 
 def score_stream(events: DataFrame, model: PipelineModel, profiles: DataFrame,
-                 merchant_rates: DataFrame, threshold: float = 0.55) -> DataFrame:
+                 merchant_rates: DataFrame, threshold: float = 0.55,
+                 appended: str | None = None) -> DataFrame:
     """Alerts (Gold alert columns) for streamed events whose score reaches ``threshold``."""
-    scored = score(model, live_features(events, profiles, merchant_rates))
+    scored = score(model, live_features(events, profiles, merchant_rates, appended))
     return raise_alerts(scored, threshold)

@@ -168,7 +168,8 @@ def test_channel_rules_are_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_bucketed_windows_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket_ms", [3_600_000, ft.BUCKET_MS, 86_400_000])
+def test_bucketed_windows_equal_brute_force(spark, bucket_ms):
     """Random histories: bucketed frames equal a direct per-row computation."""
     rnd = random.Random(7)
     rows, t0 = [], 1_704_067_200_000
@@ -179,9 +180,7 @@ def test_bucketed_windows_equal_brute_force(spark):
         rows.append(txn(f"t{i:04d}", dt.datetime.fromtimestamp(ms / 1000, UTC), amount=amt,
                         customer=cust, lat=rnd.choice([None, -12.0 + rnd.random()])))
     silver = silver_of(spark, rows)
-    hist = ft.customer_history(silver, bucket_ms=ft.DAY_MS, hot_share=0.5, hot_min_rows=10,
-                               hot_bucket_ms=3_600_000)  # C1 is hot: hourly buckets
-    assert ft.hot_keys(silver, "customer_id", 0.5, 10) == ["C1"]
+    hist = ft.customer_history(silver, bucket_ms)
     got = by_id(hist, "count_5m", "sum_60m", "prev_ms", "before_n", "before_s1")
     recs = [(r[0], r[2], int(r[1].timestamp() * 1000), Decimal(r[7])) for r in rows]
     for tid, cust, ms, amt in recs:

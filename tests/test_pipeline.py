@@ -226,12 +226,24 @@ def test_layers_are_created_once_and_registered(spark, scratch_dir):
         "alert_id string, txn_id string, customer_id string, alert_ts timestamp, "
         "probability double, risk_tier string")}, root)
     assert counts == {"alerts": 1}
+    silver = Inputs(spark, data_dir("sf0.001")).silver()
+    for rows in (silver, silver.filter("event_date < '2026-02-01'")):  # the second write drops partitions
+        assert spark.table("silver.transactions").count() != rows.count()
+        write_tables({"transactions": rows}, root, "silver")
+        assert spark.table("silver.transactions").count() == rows.count() > 0
     missing = register_tables(spark, root, {"alertas": "gold/alerts", "nada": "gold/none"})
     assert missing == ["nada"] and spark.table("alertas").count() == 1
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
 
 
+def test_tables_without_rows_can_be_written(spark, scratch_dir):
+    from fraudlake.sources.tables import write_table
+    silver = Inputs(spark, data_dir("sf0.001")).silver().filter("event_date < '1990-01-01'")
+    for i, partitions in enumerate((None, ["event_date"])):
+        assert write_table(silver, os.path.join(scratch_dir, str(i)), partitions) == 0
+
+
 def test_run_ingestion_starts_all_queries(spark, scratch_dir):
     messages, schema = _feed(spark, data_dir("sf0.001"))
     feed = os.path.join(scratch_dir, "feed")
@@ -268,6 +280,30 @@ def test_live_features_equal_batch_features(spark, scratch_dir):
         assert pair.filter(~F.col("g." + c).eqNullSafe(F.col("w." + c))).count() == 0, c
 
 
+def test_live_features_over_many_batches_ignore_retries(spark, scratch_dir):
+    from fraudlake.operators.features import customer_profiles, merchant_label_rate
+    from fraudlake.streaming.scoring import live_features
+    silver = Inputs(spark, data_dir("sf0.001")).silver(materialize=True)
+    hist = silver.filter("event_ts < '2026-03-01'")
+    live = silver.filter("event_ts >= '2026-03-01'").withColumn("timestamp", F.col("event_ts"))
+    src = os.path.join(scratch_dir, "events")
+    for day in ("2026-03-08", "2026-03-20", "2027-01-01"):
+        batch = live.filter(F.col("event_ts") < day)
+        live = live.filter(F.col("event_ts") >= day)
+        # every fifth event is sent twice
+        batch.unionAll(batch.filter("xxhash64(txn_id) % 5 = 0")).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(live.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    feats = live_features(ingest.dedup_stream(stream), customer_profiles(hist), merchant_label_rate(hist),
+                          "timestamp")
+    out = os.path.join(scratch_dir, "live")
+    (feats.writeStream.format("parquet").option("checkpointLocation", out + "_ckpt")
+          .trigger(availableNow=True).start(out).awaitTermination())
+    columns = ["txn_id", "txn_count_5m", "amount_sum_60m", "geo_distance_km", "geo_speed_kmh"]
+    want = feature_table(silver).filter("event_ts >= '2026-03-01'").select(columns)
+    assert sorted(spark.read.parquet(out).select(columns).collect()) == sorted(want.collect())
+
+
 def test_live_scoring_keeps_late_events(spark, scratch_dir):
     from fraudlake.streaming.scoring import live_features
     day = dt.datetime(2026, 4, 1, tzinfo=UTC)
