@@ -14,7 +14,8 @@ from fraudlake.llm.languages import UNDETERMINED, identify_language, learn_langu
 from fraudlake.llm.mixing import mix_sources
 from fraudlake.llm.passages import remove_repeats
 from fraudlake.llm.simhash import near_duplicates
-from fraudlake.llm.tables import stored, table
+from fraudlake.llm.tables import row_key, table
+from fraudlake.sources.tables import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +28,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Documents without an id stay.
+    A row is known by its id and text together, so another text under a removed
+    copy's id stays, and of repeated rows one stays.  A document without an id goes
+    if a document with an id has its fingerprint.
     """
-    copies = near_duplicates(docs).where("doc_id <> component").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = row_key("doc_id", "text").alias("key")
+    found = near_duplicates(docs.select("doc_id", "text", key), carry=("key",))
+    marked = (found.groupBy("key").agg(F.count("*").alias("rows"), (~F.min("doc_id").eqNullSafe(F.min("component"))).alias("copy"))
+              .where("copy OR rows > 1"))
+    rows = docs.select(key, F.struct("*").alias("row")).join(marked, "key", "left")
+    repeated = rows.where("NOT copy").dropDuplicates(["key"])
+    return rows.where("copy IS NULL").unionAll(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

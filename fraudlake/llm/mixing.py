@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlake.llm.tables import row_key, stored, table
+from fraudlake.llm.tables import row_key, table
 from fraudlake.operators.joins import checked_broadcast
+from fraudlake.sources.tables import stored
 
 GRID = 32
 RESULTS = ["n_tokens", "weight", "epoch", "block", "place"]

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from fraudlake.llm.batches import whole_groups
 from fraudlake.llm.components import connected_components
-from fraudlake.llm.tables import stored, table
+from fraudlake.llm.tables import table
 from fraudlake.llm.words import slices
+from fraudlake.sources.tables import stored
 
 BITS = 64
 SEED = 42
@@ -154,8 +155,8 @@ def link_fingerprints(prints: DataFrame, radius: int, block_rows: int = 1 << 14)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle: int = 3, radius: int = 3) -> DataFrame:
-    """(``id_col``, value, component) for every document.
+                    shingle: int = 3, radius: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(``id_col``, value, component) for every document, and its columns ``carry``.
 
     ``value`` is the fingerprint and ``component`` the smallest id that can be
     reached over links of at most ``radius`` differing bits, the document's own
@@ -164,14 +165,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts have no words and share the fingerprint 0.
     """
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
-                                fingerprint(F.col(text_col), shingle).alias("value")))
+                                fingerprint(F.col(text_col), shingle).alias("value"), *carry))
     # a fingerprint is represented by the smallest id that has it
     distinct = stored(prints.groupBy("value").agg(F.min("id").alias("node")))
     linked = link_fingerprints(distinct.where("node IS NOT NULL"), radius)
     classes = (distinct.join(linked, "node", "left")
                .select("value", F.coalesce("component", "node").alias("component")))
     return (prints.join(classes, "value")
-            .select(F.col("id").alias(id_col), "value", "component"))
+            .select(F.col("id").alias(id_col), "value", "component", *carry))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

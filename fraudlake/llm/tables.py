@@ -1,33 +1,16 @@
-"""Reading the text tables and storing intermediate ones.
-
-Operators that reuse an intermediate result write it as Parquet under the
-session's shared checkpoint folder, so that a lost executor costs no more than
-reading it again.
-"""
+"""Reading the text tables and telling their rows apart."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.session import checkpoint_dir
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def row_key(*columns: str) -> Column:
     """A 64-bit key of the given columns; equal rows share it, whatever their order."""
     return F.xxhash64(*columns)
