@@ -134,3 +134,9 @@ def test_nightly_flow_writes_every_layer(spark, scratch_dir):
     assert counts["bronze"] == Inputs(spark, folder).raw_history().count()
     assert counts["bronze"] >= counts["silver"] + counts["quarantine"]  # extra copies dropped
     assert counts["daily_rows"] == 30 and counts["report:hourly_fraud_distribution"] > 0
+
+
+def test_stored_silver_is_read_by_column(spark):
+    silver = Inputs(spark, data_dir("sf0.001")).silver(materialize=True)
+    assert "ReadSchema: struct<merchant_id:string,is_fraud:boolean>" in _plan(ft.merchant_label_rate(silver))
+    assert "ReadSchema: struct<txn_id:string,merchant_id:string>" in _plan(ft.merchant_fraud_rate(silver))
