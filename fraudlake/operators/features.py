@@ -234,6 +234,24 @@ def with_movement(hist: DataFrame) -> DataFrame:
                             .otherwise(F.lit(0.0))))
 
 
+def feature_columns(amount_z: Column, fraud_rate: Column, rounded: bool = True) -> list[Column]:
+    """The nine features in model order, from ``with_movement`` rows; the two given ones are kept as they are."""
+    def r(c: Column, d: int) -> Column:
+        return F.round(c, d) if rounded else c
+
+    return [
+        r(log_amount("amount"), 4).alias("log_amount"),
+        F.col("count_5m").alias("txn_count_5m"),
+        F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"),
+        amount_z.alias("amount_z"),
+        r(F.col("geo_distance_km"), 2).alias("geo_distance_km"),
+        r(F.col("geo_speed_kmh"), 2).alias("geo_speed_kmh"),
+        fraud_rate.alias("merchant_fraud_rate"),
+        new_device("device_id").alias("new_device"),
+        odd_hour("event_ts").alias("odd_hour"),
+    ]
+
+
 def feature_table(silver: DataFrame, bucket_ms: int = BUCKET_MS, rounded: bool = True,
                   point_in_time: bool = False, with_label: bool = False) -> DataFrame:
     """The Gold feature table: one row per Silver row, nine features in model order.
@@ -254,22 +272,11 @@ def feature_table(silver: DataFrame, bucket_ms: int = BUCKET_MS, rounded: bool =
         rates = checked_broadcast(merchant_label_rate(silver), materialize=True)
         full = full.join(rates, "merchant_id", "left")
 
-    def r(c: Column, d: int) -> Column:
-        return F.round(c, d) if rounded else c
-
-    return full.select(
-        "txn_id", "customer_id", "event_ts",
-        r(log_amount("amount"), 4).alias("log_amount"),
-        F.col("count_5m").alias("txn_count_5m"),
-        F.col("sum_60m").try_cast("decimal(12,2)").alias("amount_sum_60m"),
-        r(z, 4).alias("amount_z"),
-        r(F.col("geo_distance_km"), 2).alias("geo_distance_km"),
-        r(F.col("geo_speed_kmh"), 2).alias("geo_speed_kmh"),
-        r(F.col("merchant_fraud_rate"), 4).alias("merchant_fraud_rate"),
-        new_device("device_id").alias("new_device"),
-        odd_hour("event_ts").alias("odd_hour"),
-        *(["is_fraud"] if with_label else []),
-    )
+    rate = F.col("merchant_fraud_rate")
+    if rounded:
+        z, rate = F.round(z, 4), F.round(rate, 4)
+    return full.select("txn_id", "customer_id", "event_ts", *feature_columns(z, rate, rounded),
+                       *(["is_fraud"] if with_label else []))
 
 
 def point_in_time_features(silver: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:

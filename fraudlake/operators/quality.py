@@ -214,6 +214,9 @@ silver AS (
 
 SILVER_ROWS_SQL = SILVER_CTE + "SELECT * FROM silver"
 
+# Messages carry no null label, so a replayed history has false there.
+REPLAYED_SILVER_SQL = SILVER_CTE + "SELECT * REPLACE (coalesce(is_fraud, false) AS is_fraud) FROM silver"
+
 QUARANTINE_SUMMARY_SQL = SILVER_CTE + """
 SELECT event_date, reason, count(*) AS rejected
 FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2

@@ -1,8 +1,8 @@
 """Loading the input tables of a job from a folder of Parquet files.
 
 A folder holds ``txn_events`` (the raw history), ``txn_messages`` (the framed
-Avro feed), ``model_scores``, ``merchants`` and ``avro_schemas``, one Parquet
-file or directory each.  Derived inputs (Bronze, Silver, scored Silver) are
+Avro feed), ``model_scores``, ``merchants``, ``fraud_confirmations`` and
+``avro_schemas``, one Parquet file or directory each.  Derived inputs (Bronze, Silver, scored Silver) are
 built lazily, so Catalyst prunes the columns and pushes filters of each job
 down to the scan.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.operators.quality import build_silver
 from fraudlake.schema import (
-    MERCHANT_SCHEMA, MESSAGE_SCHEMA, RAW_HISTORY_SCHEMA, SCORE_SCHEMA, SILVER_COLUMNS,
+    CONFIRMATION_SCHEMA, MERCHANT_SCHEMA, MESSAGE_SCHEMA, RAW_HISTORY_SCHEMA, SCORE_SCHEMA, SILVER_COLUMNS,
 )
 from fraudlake.sources.history import read_transactions, to_bronze
 from fraudlake.sources.scores import with_chosen_score
@@ -62,6 +62,9 @@ class Inputs:
     def scores(self) -> DataFrame:
         return read_input(self.spark, self.folder, "model_scores", SCORE_SCHEMA)
 
+    def confirmations(self) -> DataFrame:
+        return read_input(self.spark, self.folder, "fraud_confirmations", CONFIRMATION_SCHEMA)
+
     def scored_silver(self) -> DataFrame:
         return with_chosen_score(self.silver(), self.scores())
 

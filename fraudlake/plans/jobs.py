@@ -227,6 +227,12 @@ def inject_fraud_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return inject(_inputs(spark, folder).silver(), rate=0.004)
 
 
+def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards used at three or more merchants within ten minutes, with the burst's amounts."""
+    from fraudlake.operators.bursts import card_testing_bursts as bursts
+    return bursts(_inputs(spark, folder).silver())
+
+
 # ------------------------------------------------------------------ features
 def _history(spark: SparkSession, folder: str):
     from fraudlake.operators.features import customer_history, with_movement
@@ -389,8 +395,9 @@ def export_history_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streaming
-def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str, str]:
-    """The feed laid out as a file-stream source: (feed folder, schema, root of its outputs).
+def _staged_feed(spark: SparkSession, folder: str, messages: DataFrame | None = None,
+                 max_per_file: int = 2000) -> tuple[str, str, str]:
+    """The feed (or ``messages``) as a file-stream source: (feed folder, schema, root of its outputs).
 
     A feed is staged once, and again when its messages have changed; what is
     streamed from it then starts anew.  Each staging run writes into its own folder
@@ -402,7 +409,8 @@ def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     from fraudlake.sources.messages import stage_feed
     from fraudlake.sources.tables import list_names, touch
     inp = _inputs(spark, folder)
-    n, content = inp.messages().agg(
+    messages = inp.messages() if messages is None else messages
+    n, content = messages.agg(
         F.count("*"), F.bit_xor(F.xxhash64("partition", "offset", "timestamp", "value"))).first()
     root = f"{_lake(spark, folder)}/stream/{n}-{(content or 0) & (2**64 - 1):016x}"
     base = f"{root}/feed"
@@ -411,7 +419,7 @@ def _staged_feed(spark: SparkSession, folder: str) -> tuple[str, str, str]:
         return f"{base}/run-{done[0][len('_DONE-'):]}", _schema_json(inp), root
     run = uuid.uuid4().hex[:12]
     checkpoint_dir(spark)
-    stage_feed(inp.messages(), f"{base}/run-{run}", 2000)
+    stage_feed(messages, f"{base}/run-{run}", max_per_file)
     touch(spark, f"{base}/_DONE-{run}")
     return f"{base}/run-{run}", _schema_json(inp), root
 
@@ -473,6 +481,35 @@ def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, out).select(*TXN_COLUMNS)
 
 
+def replay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the history as messages, ingest them as a stream and rebuild Silver from that.
+
+    Messages are replayed in event order, in larger micro-batches than the live feed.
+    The window monitor runs on the same messages.  A replay that was stopped goes on
+    from its checkpoints.
+    """
+    from fraudlake.sources.messages import encode_events, published_messages
+    from fraudlake.sources.messages import publish_events as publish
+    from fraudlake.streaming.ingest import (
+        decoded_stream, read_event_stream, start_bronze_ingestion, start_window_monitor, window_stats_stream)
+    inp = _inputs(spark, folder)
+    topic = f"{_lake(spark, folder)}/replay/topic"
+    publish(encode_events(inp.silver(), _schema_json(inp)), topic)
+    feed, schema, root = _staged_feed(spark, folder, published_messages(read_table(spark, topic)), 50_000)
+    root = f"{root}/replay"
+    queries = start_bronze_ingestion(read_event_stream(spark, feed), schema, f"{root}/bronze",
+                                     f"{root}/quarantine", f"{root}/_checkpoints")
+    events = decoded_stream(read_event_stream(spark, feed), schema).filter(F.col("reason").isNull())
+    queries.append(start_window_monitor(window_stats_stream(events), sink="table", name="replay_monitor",
+                                        path=f"{root}/window_monitor",
+                                        checkpoint=f"{root}/_checkpoints/window_monitor"))
+    for query in queries:
+        query.awaitTermination()
+    silver, _ = q.build_silver(read_table(spark, f"{root}/bronze"))
+    write_table(silver, f"{root}/silver", ["event_date"])
+    return read_table(spark, f"{root}/silver").select(*BRONZE_COLUMNS)
+
+
 # ------------------------------------------------------------------ sampling and model
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.operators.sampling import labelled
@@ -585,6 +622,38 @@ def auc_pr_binned(spark: SparkSession, folder: str) -> DataFrame:
     return area(_scored_labelled(spark, folder), 1000)
 
 
+def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud model against its successor on the transactions both have scored."""
+    from fraudlake.operators.evaluation import compare_versions
+    inp = _inputs(spark, folder)
+    return compare_versions(inp.silver(), inp.scores(), ["fraud-gbt-v3", "fraud-gbt-v4"], ALERT_THRESHOLD)
+
+
+def training_set_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training table of 2026-03-01 from the frauds confirmed by that day."""
+    from fraudlake.operators.known_labels import known_by, known_label_features
+    from fraudlake.schema import FEATURE_COLUMNS
+    day = "2026-03-01"
+    inp = _inputs(spark, folder)
+    rows = known_label_features(inp.silver().filter(F.col("event_date") < day), inp.confirmations())
+    path = table_path(_lake(spark, folder), "gold", "training_set")
+    write_table(rows.select("txn_id", "event_ts", *FEATURE_COLUMNS, known_by(day).alias("known_fraud")), path)
+    return read_table(spark, path)
+
+
+def backtest_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain monthly with the labels known at the time and test on the month after."""
+    from fraudlake.operators.known_labels import known_label_features
+    from fraudlake.operators.model import backtest
+    inp = _inputs(spark, folder)
+    features = stored(known_label_features(inp.silver().filter(F.col("event_date") < "2026-04-01"),
+                                           inp.confirmations()))
+    return spark.createDataFrame(
+        backtest(features, ["2026-02-01", "2026-03-01"], f"{_lake(spark, folder)}/models/backtest"),
+        "retrain_date date, train_rows bigint, known_frauds bigint, test_rows bigint, "
+        "test_frauds bigint, auc_pr double, auc_roc double")
+
+
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Write Silver, rebuild every Gold table from it and return the counts."""
     from fraudlake.plans.gold import refresh_gold as refresh
@@ -596,6 +665,14 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
                                  ", ".join(f"{c} bigint" for c in cols))
 
 
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the stored layers, run the six reports on them and return their main figures."""
+    from fraudlake.plans.nightly import report_figures, run_nightly
+    root = f"{_lake(spark, folder)}/nightly"
+    run_nightly(spark, folder, AS_OF, root)
+    return report_figures(spark, f"{root}/reports")
+
+
 def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Score the message feed as a stream with the saved model and raise alerts.
 

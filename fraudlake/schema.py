@@ -66,6 +66,12 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("probability", T.DoubleType()),
 ])
 
+CONFIRMATION_SCHEMA = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("txn_id", T.StringType()),
+    T.StructField("confirmed_at", T.TimestampType()),
+])
+
 MERCHANT_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.StringType()),
     T.StructField("merchant_name", T.StringType()),

@@ -112,8 +112,9 @@ def create_layers(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
     """Idempotently create the bronze/silver/gold databases and their tables.
 
     Each table is an external table at ``root/layer/name`` and shows the rows that
-    are stored there already; creating twice changes nothing.  Returns the
-    qualified table names.
+    are stored there already; creating twice changes nothing.  External tables that
+    were declared for another root are declared anew for this one, and the files of
+    the other root stay.  Returns the qualified table names.
     """
     from fraudlake.schema import TXN_SCHEMA
 
@@ -140,6 +141,8 @@ def create_layers(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, parts in tables.items():
             part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+            if _declared_elsewhere(spark, f"{layer}.{name}", table_path(root, layer, name)):
+                spark.sql(f"DROP TABLE {layer}.{name}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({ddl[(layer, name)]}) "
                 f"USING {fmt}{part} LOCATION '{table_path(root, layer, name)}'")
@@ -148,6 +151,17 @@ def create_layers(spark: SparkSession, root: str, fmt: str = "parquet") -> list[
     return created
 
 
+def _declared_elsewhere(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether ``table`` is an external table at another location (dropping it keeps its files)."""
+    if not spark.catalog.tableExists(table):
+        return False
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    here = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jpath)
+    there = spark._jvm.org.apache.hadoop.fs.Path(about["Location"])
+    return about["Type"] == "EXTERNAL" and here.toUri().getPath() != there.toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

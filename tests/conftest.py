@@ -14,7 +14,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["txn_events", "txn_messages", "model_scores", "merchants", "avro_schemas"]
+TABLES = ["txn_events", "txn_messages", "model_scores", "merchants", "avro_schemas",
+          "fraud_confirmations"]
 
 
 def data_dir(scale: str) -> str:

@@ -195,3 +195,56 @@ def test_bucketed_windows_equal_brute_force(spark, bucket_ms):
         assert got[tid][2] == prev
         assert got[tid][3] == len(before)
         assert Decimal(got[tid][4]) == sum(before, Decimal(0))
+
+
+@pytest.mark.parametrize("bucket_ms", [600_000, 14_400_000])
+def test_card_bursts_chain_across_time_buckets(spark, bucket_ms):
+    import random
+
+    from fraudlake.operators.bursts import card_testing_bursts
+    rng = random.Random(5)
+    rows = [(f"c{rng.randrange(3)}", f"t{i:04}", rng.randrange(40_000) * 1000, f"m{rng.choice('aaaaabbcde')}")
+            for i in range(700)]
+    rows += [("c9", "u1", 0, "ma"), ("c9", "u2", 600_000, "mb"), ("c9", "u3", 600_000, "mc"),  # just within
+             ("c8", "v1", 0, "ma"), ("c8", "v2", 1, "mb"), ("c8", "v3", 600_001, "mc"),  # just outside
+             (None, "w1", 0, "ma"), (None, "w2", 0, "mb"), (None, "w3", 0, "mc")]
+    want = set()
+    for card in {r[0] for r in rows} - {None}:
+        mine = sorted((ms, txn, merchant) for c, txn, ms, merchant in rows if c == card)
+        hot = []  # every hot set: the rows of the ten minutes from some row on
+        for start, _, _ in mine:
+            inside = [r for r in mine if start <= r[0] <= start + 600_000]
+            if len({m for _, _, m in inside}) >= 3:
+                hot.append({t for _, t, _ in inside})
+        while hot:
+            burst = hot.pop()
+            while linked := [h for h in hot if h & burst]:
+                burst = burst.union(*linked)
+                hot = [h for h in hot if not h & burst]
+            found = [r for r in mine if r[1] in burst]
+            want.add((card, found[0][0], found[-1][0], len(found), len({m for _, _, m in found}),
+                      tuple(int(t[1:]) for _, t, _ in found)))
+    silver = (spark.createDataFrame(rows, "card_hash string, txn_id string, ms long, merchant_id string")
+              .select("card_hash", "txn_id", "merchant_id", F.timestamp_millis("ms").alias("event_ts"),
+                      F.substring("txn_id", 2, 9).cast("decimal(12,2)").alias("amount")))
+    got = {(r.card_hash, r.first, r.last, r.transactions, r.merchants, tuple(int(a) for a in r.amounts))
+           for r in card_testing_bursts(silver, bucket_ms=bucket_ms)
+           .select("*", F.unix_millis("first_ts").alias("first"), F.unix_millis("last_ts").alias("last")).collect()}
+    assert got == want and len(want) > 5
+
+
+def test_backtest_uses_only_labels_known_on_the_day(spark, scratch_dir):
+    import os
+
+    from fraudlake.operators.model import backtest
+    from fraudlake.schema import FEATURE_COLUMNS
+    fraud = F.col("id") % 10 == 0
+    rows = spark.range(600).select(
+        F.col("id").cast("string").alias("txn_id"),
+        F.timestamp_seconds(F.lit(1767225600) + F.col("id") * 8640).alias("event_ts"),  # January and February 2026
+        *[F.when(fraud, 1.0).otherwise(0.0).alias(c) for c in FEATURE_COLUMNS],
+        F.when(fraud, F.timestamp_seconds(F.lit(1769904000 - 86400) + F.col("id") * 864)).alias("known_at"),
+        fraud.alias("is_fraud"))
+    none, some = backtest(rows, ["2026-01-05", "2026-02-01"], scratch_dir, max_iter=2)
+    assert none[2] == 0 and none[5:] == (None, None) and os.listdir(scratch_dir) == ["2026-02-01"]
+    assert some[1:5] == (310, 11, 280, 28) and some[5:] == (1.0, 1.0)

@@ -212,3 +212,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_nightly_figures_come_from_the_stored_reports_and_repeat(spark):
+    folder = data_dir("sf0.001")
+    first = sorted(jobs.nightly_run(spark, folder).collect(), key=str)
+    silver = jobs.build_silver(spark, folder)
+    assert spark.table("silver.transactions").count() == silver.count()
+    assert spark.table("silver.merchants").count() == jobs.build_merchant_dimension(spark, folder).count()
+    for number, job, item, measure in [(1, jobs.fraud_rate_by_category, "mcc", "fraud_rate_pct"),
+                                       (3, jobs.hourly_fraud_distribution, "hour", "fraudulent"),
+                                       (5, jobs.daily_detection_metrics, "day", "recall_pct")]:
+        want = {(str(r[item]), r[measure] if r[measure] is None else float(r[measure])) for r in job(spark, folder).collect()}
+        assert {(r.item, r.measure) for r in first if r.report == number} == want
+    jobs.nightly_run(spark, data_dir("odd")).count()  # the names now show another folder's tables
+    assert spark.table("silver.transactions").count() != silver.count()
+    assert sorted(jobs.nightly_run(spark, folder).collect(), key=str) == first
+    assert spark.table("silver.transactions").count() == silver.count()
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP DATABASE {layer} CASCADE")
