@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -199,8 +200,6 @@ def test_bucketed_windows_equal_brute_force(spark, bucket_ms):
 
 @pytest.mark.parametrize("bucket_ms", [600_000, 14_400_000])
 def test_card_bursts_chain_across_time_buckets(spark, bucket_ms):
-    import random
-
     from fraudlake.operators.bursts import card_testing_bursts
     rng = random.Random(5)
     rows = [(f"c{rng.randrange(3)}", f"t{i:04}", rng.randrange(40_000) * 1000, f"m{rng.choice('aaaaabbcde')}")
@@ -220,7 +219,7 @@ def test_card_bursts_chain_across_time_buckets(spark, bucket_ms):
             burst = hot.pop()
             while linked := [h for h in hot if h & burst]:
                 burst = burst.union(*linked)
-                hot = [h for h in hot if not h & burst]
+                hot = [h for h in hot if h not in linked]
             found = [r for r in mine if r[1] in burst]
             want.add((card, found[0][0], found[-1][0], len(found), len({m for _, _, m in found}),
                       tuple(int(t[1:]) for _, t, _ in found)))
@@ -234,8 +233,6 @@ def test_card_bursts_chain_across_time_buckets(spark, bucket_ms):
 
 
 def test_backtest_uses_only_labels_known_on_the_day(spark, scratch_dir):
-    import os
-
     from fraudlake.operators.model import backtest
     from fraudlake.schema import FEATURE_COLUMNS
     fraud = F.col("id") % 10 == 0
