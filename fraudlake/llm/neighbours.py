@@ -6,6 +6,7 @@ p-stable hash).  A table's bucket is the combination of a few intervals.  A quer
 visits its own bucket in every table and then neighbouring ones, in the order in
 which they are likely to hold a near vector: those first whose boundaries lie
 closest to the query's projections.  What the buckets hold is compared exactly.
+A query whose buckets hold too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from fraudlake.llm.batches import whole_groups
 from fraudlake.llm.tables import table
 from fraudlake.llm.words import mix
+from fraudlake.sources.tables import stored
 
 
 @dataclass(frozen=True)
@@ -167,10 +169,31 @@ def _compared(keys: list[str], count: int):
     return rows
 
 
+def _all_pairs(members: DataFrame, asked: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """The nearest members of equal length for each query, from blocks of queries and of members."""
+    length = F.size("vector").alias("length")
+    blocks = lambda rows, name: rows.groupBy(length).agg(F.ceil(F.count("*") / block_rows).alias(name))
+    # a row per length of a vector, so few enough to broadcast
+    sizes = F.broadcast(blocks(members, "across").join(blocks(asked, "down"), "length"))
+    own = lambda number: F.pmod(F.xxhash64("id"), F.col(number))
+    each = lambda number: F.sequence(F.lit(0).cast("long"), F.col(number) - 1)
+    part = (F.when(F.col("asks"), F.transform(each("across"), lambda i: own("down") * F.col("across") + i))
+            .otherwise(F.transform(each("down"), lambda i: i * F.col("across") + own("across"))))
+    keys = ["length", "part"]
+    return (members.unionAll(asked).withColumn("length", length).join(sizes, "length")
+            .select("length", "asks", "id", "vector", F.explode(part).alias("part"))
+            .repartition(*keys).sortWithinPartitions(*keys, F.desc("asks"))
+            .mapInArrow(_compared(keys, count), "asker long, found long, score double"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-            count: int = 5, hashing: Hashing = Hashing(), part_rows: int = 200_000) -> DataFrame:
+            count: int = 5, hashing: Hashing = Hashing(), part_rows: int = 200_000,
+            block_rows: int = 1 << 11) -> DataFrame:
     """(query_id, rank, ``id_col``, score): the nearest ``vectors`` that were found for each query.
 
+    Every query gets ``count`` answers, or all candidates if there are fewer: one that
+    finds too few in its buckets is compared with all vectors, in blocks of ``block_rows``.
+
     ``queries`` has the columns of ``vectors``; a vector with the query's own id is
     no answer.  ``score`` is the cosine of the original vectors; ties go to the
     smaller id.  Null and zero vectors, vectors with a null or non-finite component
@@ -201,11 +224,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     part = F.when(F.col("asks"), F.sequence(F.lit(0), number - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), number).cast("int")))
     keys = ["bucket", "part"]
-    found = (members.unionAll(asked).mapInArrow(_hashed(hashing), schema).join(parts, "bucket", "left")
-             .select("bucket", "asks", "id", "vector", F.explode(part).alias("part"))
-             .repartition(*keys).sortWithinPartitions(*keys, F.desc("asks"))
-             .mapInArrow(_compared(keys, count + 1), "asker long, found long, score double")
-             .groupBy("asker", "found").agg(F.max("score").alias("score")))
+    found = stored(members.unionAll(asked).mapInArrow(_hashed(hashing), schema).join(parts, "bucket", "left")
+                   .select("bucket", "asks", "id", "vector", F.explode(part).alias("part"))
+                   .repartition(*keys).sortWithinPartitions(*keys, F.desc("asks"))
+                   .mapInArrow(_compared(keys, count + 1), "asker long, found long, score double")
+                   .groupBy("asker", "found").agg(F.max("score").alias("score")))
+    # one answer more than asked for, as a query may find itself
+    served = found.groupBy("asker").agg(F.count("*").alias("answers")).where(F.col("answers") > count)
+    short = stored(asked.join(served, F.col("id") == F.col("asker"), "left_anti"))
+    if not short.isEmpty():
+        found = (found.unionAll(_all_pairs(members, short, count + 1, block_rows))
+                 .groupBy("asker", "found").agg(F.max("score").alias("score")))
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return (named.join(askers, "vector").select(F.col("id").alias("query_id"), "asker").join(found, "asker")
