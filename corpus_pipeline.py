@@ -19,8 +19,15 @@ from fraudlake.sources.tables import stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing language labels."""
-    found = docs.withColumn("found", identify_language(F.col("text"), learn_languages(docs))["lang"])
+    """Drop documents in no recognisable language; fill in missing language labels.
+
+    Without any labelled text there is no language to recognise, and every text with a
+    letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", identify_language(F.col("text"), model)["lang"])
     return (found.where(F.col("found") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "found")).drop("found"))
 
