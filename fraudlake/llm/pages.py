@@ -27,6 +27,9 @@ RAW = frozenset("script style textarea title iframe noembed noframes noscript xm
 # Elements that show nothing.
 INVISIBLE = frozenset("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg math".split())
 
+# What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+
 # Blocks with an empty line around them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -109,7 +112,14 @@ class Page:
         self.blocks = [Block("html")]
         self.hidden = 0  # number of open elements from the first hidden one on
 
+    def end_head(self) -> None:
+        """Close the head if it is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop()
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in CLOSES:
             self.close_open(*CLOSES[tag])
         elif tag in BLOCKS:
@@ -215,6 +225,8 @@ def visible_text(html: str) -> str:
     while at < size:
         tag = TOKEN.search(html, at)
         end = tag.start() if tag else size
+        if page.hidden and html[at:end].strip(" \t\n\f\r"):
+            page.end_head()
         if end > at and not page.hidden:
             text = html[at:end].replace("\0", "")
             page.blocks[-1].run.append(plain(text))
