@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from fraudlake.llm.tables import table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+DECLARATION = re.compile(r"""(?:"[^"]*"|'[^']*'|\([^)]*\)|[^;"'(])+""")
 
 # Elements without content, and those whose content is text up to the end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,6 +56,23 @@ CLOSES = {
 SCOPES = frozenset(["table", "td", "th", "caption", "html"])  # end tags do not reach out of these
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # the first of several counts
+    if "hidden" in values:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in DECLARATION.findall(plain(values.get("style", ""))):
+        name, _, value = declaration.lower().partition(":")
+        value, mark, _ = value.partition("!")
+        name, important = name.strip(), bool(mark)
+        if important or not style.get(name, (False, ""))[0]:
+            style[name] = important, value.strip()
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class Block:
     """An open block: text of the current line run, and finished blocks inside it."""
 
@@ -131,8 +150,7 @@ class Page:
         elif tag == "hr" and not self.hidden:
             self.blocks[-1].end_run()
         if tag not in VOID:
-            self.push(tag, tag in INVISIBLE or "=" in attributes and HIDDEN.search(attributes) is not None
-                      or "hidden" in attributes and HIDDEN.search(attributes) is not None)
+            self.push(tag, tag in INVISIBLE or MAY_HIDE.search(attributes) is not None and hides(attributes))
 
     def push(self, tag: str, hide: bool) -> None:
         block = tag in BLOCKS and not (self.hidden or hide)
