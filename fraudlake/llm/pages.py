@@ -27,7 +27,12 @@ DECLARATION = re.compile(r"""(?:"[^"]*"|'[^']*'|\([^)]*\)|[^;"'(])+""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes noscript xmp".split())
 # Elements that show nothing.
-INVISIBLE = frozenset("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+INVISIBLE = frozenset("head script style template title noscript iframe noembed noframes datalist object audio video canvas".split())
+
+# Drawings and formulas, where a tag may close itself; foreignobject holds ordinary markup again.
+FOREIGN = frozenset(["svg", "math"])
+FOREIGN_INVISIBLE = frozenset("annotation annotation-xml mphantom desc defs metadata symbol clippath mask marker pattern".split())
+FOREIGN_BLOCKS = frozenset(["text", "foreignobject"])
 
 # What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
@@ -73,6 +78,11 @@ def hides(attributes: str) -> bool:
     return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
 
 
+def closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and all(found.end() < len(attributes) for found in ATTRIBUTE.finditer(attributes))
+
+
 class Block:
     """An open block: text of the current line run, and finished blocks inside it."""
 
@@ -130,6 +140,7 @@ class Page:
         self.open: list[tuple[str, bool]] = []  # tag, and whether it is a block
         self.blocks = [Block("html")]
         self.hidden = 0  # number of open elements from the first hidden one on
+        self.foreign = [False]  # whether a drawing or formula is open, for each change of that
 
     def end_head(self) -> None:
         """Close the head if it is the innermost open element."""
@@ -150,10 +161,13 @@ class Page:
         elif tag == "hr" and not self.hidden:
             self.blocks[-1].end_run()
         if tag not in VOID:
-            self.push(tag, tag in INVISIBLE or MAY_HIDE.search(attributes) is not None and hides(attributes))
+            self.push(tag, tag in INVISIBLE or self.foreign[-1] and tag in FOREIGN_INVISIBLE
+                      or MAY_HIDE.search(attributes) is not None and hides(attributes))
 
     def push(self, tag: str, hide: bool) -> None:
-        block = tag in BLOCKS and not (self.hidden or hide)
+        block = (tag in BLOCKS or self.foreign[-1] and tag in FOREIGN_BLOCKS) and not (self.hidden or hide)
+        if tag in FOREIGN or tag == "foreignobject":
+            self.foreign.append(tag in FOREIGN)
         self.open.append((tag, block))
         if self.hidden or hide:
             self.hidden += 1
@@ -164,6 +178,8 @@ class Page:
 
     def pop(self) -> None:
         tag, is_block = self.open.pop()
+        if tag in FOREIGN or tag == "foreignobject":
+            self.foreign.pop()
         if self.hidden:
             self.hidden -= 1
         elif is_block:
@@ -258,8 +274,11 @@ def visible_text(html: str) -> str:
         if closing:
             page.end(name)
             continue
+        closed = (page.foreign[-1] or name in FOREIGN) and name not in VOID and closes_itself(attributes)
         page.start(name, attributes)
-        if name in RAW:
+        if closed:
+            page.pop()
+        elif name in RAW:
             stop = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
             if name in ("textarea", "xmp") and not page.hidden:
                 page.blocks[-1].run.append(plain(html[at:stop.start() if stop else size]))
