@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from fraudlake.operators.joins import checked_broadcast
 
 RESULTS = ["lists", "blocked"]
+# Scheme, user, and the host up to a port or path.  The rest of the URL may be invalid,
+# as crawled ones often are.
+HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:\s]*)"
 
 
 def host(url: Column) -> Column:
     """The URL's host in lower case without a final dot; null if it has none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
 
 
 def domains(name: Column) -> Column:
