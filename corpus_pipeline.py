@@ -36,13 +36,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document with the smallest id of every group of near duplicates.
 
     A row is known by its id and text together, so another text under a removed
-    copy's id stays, and of repeated rows one stays.  A document without an id goes
-    if a document with an id has its fingerprint.
+    copy's id stays, and of repeated rows one stays.  Documents without an id are
+    compared like all others, and go before those with an id.
     """
     key = row_key("doc_id", "text").alias("key")
-    found = near_duplicates(docs.select("doc_id", "text", key), carry=("key",))
-    marked = (found.groupBy("key").agg(F.count("*").alias("rows"), (~F.min("doc_id").eqNullSafe(F.min("component"))).alias("copy"))
-              .where("copy OR rows > 1"))
+    found = near_duplicates(docs.select("doc_id", "text", key), "key", carry=("doc_id",))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = found.groupBy("component").agg(first.alias("key")).select("key", F.lit(True).alias("kept"))
+    marked = (found.groupBy("key").agg(F.count("*").alias("rows")).join(kept, "key", "left")
+              .select("key", "rows", F.col("kept").isNull().alias("copy")).where("copy OR rows > 1"))
     rows = docs.select(key, F.struct("*").alias("row")).join(marked, "key", "left")
     repeated = rows.where("NOT copy").dropDuplicates(["key"])
     return rows.where("copy IS NULL").unionAll(repeated).select("row.*")
