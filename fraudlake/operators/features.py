@@ -212,14 +212,14 @@ def zscore(x: Column, mean: Column, std: Column, n: Column) -> Column:
 def pit_zscore(amount: Column, n: Column, s1: Column, s2: Column) -> Column:
     """z-score against strictly earlier amounts from exact decimal sums.
 
-    Equal earlier amounts give a zero spread and a zero score; fewer than two
-    earlier rows give 0.
+    Fewer than two earlier rows give 0.  After equal amounts the spread is zero, so
+    another amount scores very high: it breaks with all that the customer did before.
     """
-    std = sample_std(n, s1, s2)
-    mean = s1.cast("double") / n.cast("double")
+    # n times the distance from the mean, in exact arithmetic, so an equal amount gives 0
+    distance = F.try_subtract(F.try_multiply(amount, n.cast("decimal(20,0)")), s1).cast("double")
+    distance = F.coalesce(distance, amount.cast("double") * n - s1.cast("double"))
     return (F.when(n < 2, F.lit(0.0))
-            .when(std == 0, F.lit(0.0))
-            .otherwise((amount.cast("double") - mean) / (std + F.lit(0.001))))
+            .otherwise(distance / n / (sample_std(n, s1, s2) + F.lit(0.001))))
 
 
 def with_movement(hist: DataFrame) -> DataFrame:
@@ -516,7 +516,7 @@ pit AS (
   WINDOW c AS (PARTITION BY customer_id ORDER BY epoch_ms(event_ts)
                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT txn_id,
-  CASE WHEN n < 2 OR s = 0 THEN 0.0 ELSE (CAST(amount AS DOUBLE) - m) / (s + 0.001) END
+  CASE WHEN n < 2 THEN 0.0 ELSE (CAST(amount AS DOUBLE) - m) / (s + 0.001) END
     AS amount_z_pit,
   coalesce(r, 0.0) AS merchant_fraud_rate_pit
 FROM pit

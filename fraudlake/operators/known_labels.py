@@ -72,7 +72,7 @@ spread AS (
   FROM silver WINDOW c AS (PARTITION BY customer_id ORDER BY epoch_ms(event_ts)
                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT txn_id, g.event_ts, log_amount, txn_count_5m, amount_sum_60m,
-  CASE WHEN n < 2 OR s = 0 THEN 0.0 ELSE (CAST(spread.amount AS DOUBLE) - m) / (s + 0.001) END AS amount_z,
+  CASE WHEN n < 2 THEN 0.0 ELSE (CAST(spread.amount AS DOUBLE) - m) / (s + 0.001) END AS amount_z,
   geo_distance_km, geo_speed_kmh, coalesce(rate, 0.0) AS merchant_fraud_rate, new_device, odd_hour,
   coalesce(known_at <= TIMESTAMP '2026-03-01', false) AS known_fraud
 FROM gold g JOIN spread USING (txn_id) JOIN past p USING (txn_id) LEFT JOIN rates USING (txn_id)

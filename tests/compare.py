@@ -1,10 +1,34 @@
-"""Comparing a Spark result with a reference result, as sets of rows."""
+"""Test tables, DuckDB views over them, and comparing a Spark result with a reference result.
+
+The folder holding the sf0.001, sf0.01 and sf0.1 test tables comes from the
+TEST_DATA_DIR environment variable.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
+
+TABLES = ["txn_events", "txn_messages", "model_scores", "merchants", "avro_schemas",
+          "fraud_confirmations"]
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v):

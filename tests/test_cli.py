@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 
-from conftest import data_dir
+from compare import data_dir
 from fraudlake.__main__ import available, main
 
 

@@ -85,6 +85,13 @@ def test_zscore_zero_for_single_row_and_equal_amounts(spark):
     assert all(v == (0.0,) for v in pit.values())
 
 
+def test_zscore_after_equal_amounts_shows_the_jump(spark):
+    rows = [txn("a", _ts(1)), txn("b", _ts(2)), txn("c", _ts(3), amount="500.00"), txn("d", _ts(4), customer="C2")]
+    got = by_id(ft.point_in_time_features(silver_of(spark, rows)), "amount_z_pit")
+    assert got["c"][0] == pytest.approx(490_000)
+    assert got["a"] == got["b"] == got["d"] == (0.0,)
+
+
 def test_new_device_marker(spark):
     df = spark.createDataFrame([(None,), ("dev-nuevo",), ("DEV-NUEVO-1",)], "d string")
     assert [r[0] for r in df.select(ft.new_device("d")).collect()] == [0, 0, 1]

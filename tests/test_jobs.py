@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from compare import data_dir, duck
 from fraudlake.operators import quality as q
 from fraudlake.operators.features import customer_window_stats
 from fraudlake.plans import jobs

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from fraudlake.operators import model as md
 from fraudlake.operators import quality as q
 from fraudlake.operators import sampling as sm

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from fraudlake.operators import features as ft
 from fraudlake.operators import reports as rp
 from fraudlake.plans.inputs import Inputs

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from fraudlake.functions import avro
 from fraudlake.operators.evaluation import auc_roc
 from fraudlake.operators.quality import merge_increment
