@@ -123,6 +123,33 @@ def _keep_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in KEEP_ORDER])
 
 
+def _redo_path(silver_path: str) -> str:
+    return f"{silver_path.rstrip('/')}_redo"
+
+
+def finish_merge(spark: SparkSession, silver_path: str) -> bool:
+    """Put the partitions of a stopped merge in place; returns whether there were any.
+
+    Whole partitions are replaced, so doing it twice changes nothing.  A partition that
+    lost its last row is overwritten with an empty file.
+    """
+    from fraudlake.sources.tables import path_exists, touch
+
+    redo = _redo_path(silver_path)
+    if not path_exists(spark, f"{redo}/rows/_READY") or path_exists(spark, f"{redo}/rows/_DONE"):
+        return False
+    rows = spark.read.parquet(f"{redo}/rows")
+    (rows.hint("rebalance", "event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(silver_path))
+    filled = {r[0] for r in rows.select("event_date").distinct().collect()}
+    for (date,) in spark.read.parquet(f"{redo}/dates").collect():
+        if date not in filled:
+            (rows.limit(0).drop("event_date").write.mode("overwrite")
+                 .parquet(f"{silver_path.rstrip('/')}/event_date={date}"))
+    touch(spark, f"{redo}/rows/_DONE")
+    return True
+
+
 def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFrame,
                     quarantine_path: str | None = None) -> dict[str, int]:
     """Upsert a batch of Bronze-shaped rows into the Silver table at ``silver_path``.
@@ -130,18 +157,22 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
     A batch row wins when its txn_id is absent from Silver or it precedes the
     stored row in the keep order, so merging the same batch again finds no
     winner and writes nothing.  Only event-date partitions that gain or lose
-    a row are rewritten (dynamic partition overwrite; a partition that loses its
-    last row is overwritten with an empty file).  The batch side (its
+    a row are rewritten.  The batch side (its
     ids, the winners, the touched dates) is broadcast when its checked size
     allows, so the stored table is scanned, never shuffled, and the date
     filter prunes its partitions.  Returns counts of the batch's winners,
     rewritten partitions and rejected rows.
+
+    A merge can be stopped at any moment: the new partitions are complete in the folder
+    ``<silver_path>_redo`` before the first old one goes, and the next merge (or
+    ``finish_merge``) puts them in place.
     """
     from fraudlake.operators.joins import checked_broadcast
     from fraudlake.session import checkpoint_dir
-    from fraudlake.sources.tables import write_table
+    from fraudlake.sources.tables import touch, write_table
 
     checkpoint_dir(spark)
+    finish_merge(spark, silver_path)
     batch_checked = check_rows(batch_bronze)
     n_rejected = 0
     if quarantine_path:
@@ -166,16 +197,12 @@ def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFra
              .dropna().distinct().collect()]
     touched = existing.filter(F.col("event_date").isin(dates))
     keep = touched.join(checked_broadcast(winners.select("txn_id")), "txn_id", "left_anti")
-    rebuilt = (keep.select(*SILVER_COLUMNS)
-               .unionByName(winners.select(*SILVER_COLUMNS))
-               .checkpoint(eager=True))
-    (rebuilt.hint("rebalance", "event_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date").parquet(silver_path))
-    filled = {r[0] for r in rebuilt.select("event_date").distinct().collect()}
-    for date in set(dates) - filled:
-        (rebuilt.limit(0).drop("event_date").write.mode("overwrite")
-                .parquet(f"{silver_path.rstrip('/')}/event_date={date}"))
+    redo = _redo_path(silver_path)
+    spark.createDataFrame([(d,) for d in dates], "event_date date").coalesce(1).write.mode("overwrite").parquet(f"{redo}/dates")
+    (keep.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
+     .write.mode("overwrite").parquet(f"{redo}/rows"))
+    touch(spark, f"{redo}/rows/_READY")
+    finish_merge(spark, silver_path)
     return {"winners": n_winners, "partitions": len(dates), "rejected": n_rejected}
 
 

@@ -435,6 +435,18 @@ def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, bronze).select(*BRONZE_COLUMNS)
 
 
+def live_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the feed once into Bronze, Silver, the quarantines and the spending windows; returns Silver."""
+    from fraudlake.streaming import live
+    from fraudlake.streaming.ingest import read_event_stream
+    feed, schema, root = _staged_feed(spark, folder)
+    root = f"{root}/live"
+    live.start_from_history(spark, _inputs(spark, folder).bronze(), root)
+    live.start_live_ingestion(read_event_stream(spark, feed, 2000), schema, root).awaitTermination()
+    live.merge_rest(spark, root)
+    return read_table(spark, live.silver_path(root)).select(*BRONZE_COLUMNS)
+
+
 def _window_monitor(spark: SparkSession, folder: str) -> DataFrame:
     from fraudlake.streaming.ingest import (
         decoded_stream, latest_window_versions, read_event_stream, start_window_monitor,

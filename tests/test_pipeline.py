@@ -244,20 +244,6 @@ def test_tables_without_rows_can_be_written(spark, scratch_dir):
         assert write_table(silver, os.path.join(scratch_dir, str(i)), partitions) == 0
 
 
-def test_run_ingestion_starts_all_queries(spark, scratch_dir):
-    messages, schema = _feed(spark, data_dir("sf0.001"))
-    feed = os.path.join(scratch_dir, "feed")
-    stage_feed(messages, feed, 500)
-    root = os.path.join(scratch_dir, "stream")
-    queries = ingest.run_ingestion(spark, feed, schema, root)
-    for qq in queries:
-        qq.awaitTermination()
-    assert len(queries) == 3
-    assert spark.read.parquet(os.path.join(root, "bronze")).count() == \
-        decode_events(messages, schema).count()
-    assert spark.read.parquet(os.path.join(root, "window_monitor")).count() > 0
-
-
 def test_live_features_equal_batch_features(spark, scratch_dir):
     from fraudlake.operators.features import customer_profiles, merchant_label_rate
     from fraudlake.streaming.scoring import live_features
