@@ -467,18 +467,33 @@ def stream_window_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_stream_with_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the decoded events against the monitor's final window statistics."""
+    """Each streamed event with its customer's spending in the window that ends after it.
+
+    Windows come out when later events have moved the watermark past them.  At the end
+    of the feed there are none, so a heartbeat an hour after the last message follows.
+    """
+    from fraudlake.sources.tables import path_exists
     from fraudlake.streaming.ingest import decoded_stream, enrich_with_windows, read_event_stream
-    stats = _window_monitor(spark, folder)
     feed, schema, root = _staged_feed(spark, folder)
-    events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
-        F.col("reason").isNull())
-    out = f"{root}/enriched"
-    query = (enrich_with_windows(events, stats).writeStream.format("parquet")
-             .option("checkpointLocation", f"{root}/_checkpoints/enriched")
-             .trigger(availableNow=True).start(out))
-    query.awaitTermination()
-    return read_table(spark, out)
+    heartbeats, out = f"{root}/heartbeats", f"{root}/enriched"
+    beat = "customer_id string, event_ts timestamp"
+    if not path_exists(spark, heartbeats):
+        spark.createDataFrame([], beat).write.parquet(heartbeats)
+    events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(F.col("reason").isNull())
+    beats = spark.readStream.schema(beat).parquet(heartbeats)
+    enriched = enrich_with_windows(events.unionByName(beats, allowMissingColumns=True))
+
+    def process() -> None:
+        (enriched.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoints/enriched")
+         .trigger(availableNow=True).start(out).awaitTermination())
+
+    process()
+    # of a customer of its own: Spark drops rows that cannot be joined before it sets the watermark
+    last = read_table(spark, feed).agg(F.lit("").alias("customer_id"),
+                                       (F.max("timestamp") + F.expr("INTERVAL 1 HOUR")).alias("event_ts"))
+    last.write.mode("append").parquet(heartbeats)
+    process()
+    return read_table(spark, out).filter(F.col("txn_id").isNotNull())
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir, duck
+from compare import assert_same_rows, data_dir, duck, spark_rows
 from fraudlake.operators import quality as q
 from fraudlake.operators.features import customer_window_stats
 from fraudlake.plans import jobs
@@ -65,23 +65,30 @@ def test_stream_dedup_keeps_each_id(spark, folder, decoded):
     assert got.subtract(decoded.select(*TXN_COLUMNS)).count() == 0
 
 
-def test_window_monitor_matches_batch_windows_away_from_late_events(spark, folder, decoded):
-    got = {(r.customer_id, r.window_start): r for r in jobs.stream_window_monitor(spark, folder).collect()}
-    want = {(r.customer_id, r.window_start): r for r in customer_window_stats(decoded).collect()}
-    assert set(got) <= set(want)
-    same = sum(1 for k, r in got.items()
-               if (r.txn_count, r.amount_sum) == (want[k].txn_count, want[k].amount_sum))
-    assert same >= 0.9 * len(want)
-
-
-def test_enrichment_uses_the_window_ending_after_each_event(spark, folder):
-    rows = jobs.enrich_stream_with_windows(spark, folder).collect()
-    assert rows
-    for r in rows[:200]:
-        start_ms = int(r.window_start.timestamp() * 1000)
-        event_ms = int(r.event_ts.timestamp() * 1000)
-        assert start_ms + 300_000 == (event_ms // 60_000 + 1) * 60_000
-        assert r.txn_count >= 1
+@pytest.fixture(scope="module")
+def punctual(spark, folder, decoded):
+    """Decoded events of customers whose events all arrived within the watermark's ten minutes."""
+    sent = Inputs(spark, folder).messages().select("partition", "offset", "timestamp")
+    late = (decoded.join(sent, ["partition", "offset"])
+            .where("timestamp > event_ts + INTERVAL 10 MINUTES").select("customer_id"))
+    return decoded.join(late, "customer_id", "left_anti").cache()
+
+
+def test_window_monitor_matches_batch_windows(spark, folder, punctual):
+    got = jobs.stream_window_monitor(spark, folder).join(punctual.select("customer_id").distinct(), "customer_id")
+    want = customer_window_stats(punctual)
+    assert want.count() > 100
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), abs_tol=1e-6)
+
+
+def test_enrichment_uses_the_window_ending_after_each_event(spark, folder, punctual):
+    enriched = jobs.enrich_stream_with_windows(spark, folder)
+    got = enriched.join(punctual.select("customer_id").distinct(), "customer_id").select(*enriched.columns)
+    minute = F.timestamp_millis((F.floor(F.unix_millis("event_ts") / 60_000) - 4) * 60_000)
+    own = punctual.select("txn_id", "partition", "offset", "customer_id", "event_ts", minute.alias("window_start"))
+    want = own.join(customer_window_stats(punctual), ["customer_id", "window_start"]).select(*enriched.columns)
+    assert want.count() == punctual.count()
+    assert_same_rows(spark_rows(got), spark_rows(want))
 
 
 def test_late_arrivals_brute_force(spark, folder, decoded):
