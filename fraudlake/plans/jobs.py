@@ -703,25 +703,26 @@ def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
 def live_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Score the message feed as a stream with the saved model and raise alerts.
 
-    Customer profiles and merchant fraud rates come from the Silver history;
-    the per-customer recent events and last position are kept in stream state.
-    Producer retries raise no second alert.
+    The stream starts with what the Silver history says of every customer, the last
+    hour included, and with the merchants' fraud rates.  Producer retries raise no
+    second alert.
     """
     from fraudlake.operators.features import merchant_label_rate
     from fraudlake.streaming.ingest import decoded_stream, dedup_stream, read_event_stream
-    from fraudlake.streaming.scoring import score_stream
+    from fraudlake.streaming.scoring import rocksdb_state, score_stream, starting_state
     model = _saved_model(spark, folder)
+    silver = _inputs(spark, folder).silver(materialize=True)
     # stored before the stream starts, so that no micro-batch computes them again
-    profiles = customer_profiles(spark, folder)
-    rates = stored(merchant_label_rate(_inputs(spark, folder).silver()))
+    state, rates = stored(starting_state(silver)), stored(merchant_label_rate(silver))
     feed, schema, root = _staged_feed(spark, folder)
     events = decoded_stream(read_event_stream(spark, feed, 2000), schema).filter(
         F.col("reason").isNull())
-    alerts = score_stream(dedup_stream(events), model, profiles, rates, ALERT_THRESHOLD, "timestamp")
+    alerts = score_stream(dedup_stream(events), model, state, rates, ALERT_THRESHOLD, "timestamp")
     out = f"{root}/live_alerts"
-    query = (alerts.writeStream.format("parquet")
-             .option("checkpointLocation", f"{root}/_checkpoints/live_alerts")
-             .trigger(availableNow=True).start(out))
+    with rocksdb_state(spark):
+        query = (alerts.writeStream.format("parquet")
+                 .option("checkpointLocation", f"{root}/_checkpoints/live_alerts")
+                 .trigger(availableNow=True).start(out))
     query.awaitTermination()
     return read_table(spark, out)
 

@@ -1,35 +1,37 @@
 """Live scoring: features for streamed events, the saved classifier, alerts.
 
-Streams allow neither ``lag`` nor range frames, so the per-customer parts of
-the features come from keyed state (``applyInPandasWithState``): the last
-position and time, and the customer's events of the last hour.  Static
-tables supply the rest: the customer profile (amount mean and spread, and
-the last historical position that seeds the state) and the merchant fraud
-rates.  Each micro-batch's events of a customer are taken in time order;
-an event that arrives after later ones is still scored, against the state
-as it stands, and does not revise rows already emitted.  Producer retries are
-to be dropped before (``ingest.dedup_stream``), as they would count twice.
-State expires a long time after a customer was last seen (the previous event
-may be days old).
+Streams allow neither ``lag`` nor range frames, so the per-customer parts of the
+features come from keyed state (``transformWithState``): the customer's profile, last
+position and time, and events of the last hour.  The stream starts with the state that
+the stored history leaves (``starting_state``), so the first streamed event of a customer
+who was active just before has the features that a batch run would give it, and no
+micro-batch reads the profiles again.  Each micro-batch's events of a customer are taken
+in time order; an event that arrives after later ones is still scored, against the state
+as it stands, and does not revise rows already emitted.  Producer retries are to be
+dropped before (``ingest.dedup_stream``), as they would count twice.
+
+The last hour's events are the only part that grows with a customer's activity.  A timer
+drops them once the customer has been quiet for some hours.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from fraudlake.functions.columns import log_amount, new_device, odd_hour
 from fraudlake.operators.alerts import raise_alerts
-from fraudlake.operators.features import COUNT_WINDOW_MS, SUM_WINDOW_MS
+from fraudlake.operators.features import COUNT_WINDOW_MS, SUM_WINDOW_MS, customer_profiles
 from fraudlake.operators.joins import checked_broadcast
 from fraudlake.operators.model import score
 
@@ -37,17 +39,14 @@ from fraudlake.operators.model import score
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_TTL_MS = 45 * 86_400_000
 EARTH_RADIUS_KM = 6371.0
+# How long after a customer was last seen the events of their last hour are kept for late ones.
+QUIET_MS = 4 * 3_600_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_ms", T.LongType()),
-    T.StructField("last_txn", T.StringType()),
-    T.StructField("last_lat", T.DoubleType()),
-    T.StructField("last_lon", T.DoubleType()),
-    T.StructField("recent_ms", T.ArrayType(T.LongType())),
-    T.StructField("recent_cents", T.ArrayType(T.LongType())),
-])
+# What is known of a customer: profile, and position of the last event.
+CUSTOMER = "n long, mean double, std double, ms long, txn string, lat double, lon double"
+RECENT = "ms long, cents long"
 
 # Columns passed through the stateful step unchanged.
 CARRIED = T.StructType([
@@ -55,9 +54,6 @@ CARRIED = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("is_fraud", T.BooleanType()),
     T.StructField("merchant_fraud_rate", T.DoubleType()),
-    T.StructField("prof_n", T.LongType()),
-    T.StructField("prof_mean", T.DoubleType()),
-    T.StructField("prof_std", T.DoubleType()),
 ])
 
 LIVE_SCHEMA = T.StructType([
@@ -68,6 +64,9 @@ LIVE_SCHEMA = T.StructType([
     T.StructField("sum_60m_cents", T.LongType()),
     T.StructField("geo_distance_km", T.DoubleType()),
     T.StructField("geo_speed_kmh", T.DoubleType()),
+    T.StructField("prof_n", T.LongType()),
+    T.StructField("prof_mean", T.DoubleType()),
+    T.StructField("prof_std", T.DoubleType()),
     *CARRIED.fields,
 ])
 
@@ -79,102 +78,126 @@ def _haversine(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(a), 1.0))
 
 
-def _live_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ms", "txn_id"])
-    if state.exists:
-        last_ms, last_txn, last_lat, last_lon, r_ms, r_cents = state.get
-        r_ms, r_cents = list(r_ms or []), list(r_cents or [])
-    else:
-        first = pdf.iloc[0]
-        last_ms = None if pd.isna(first["prof_last_ms"]) else int(first["prof_last_ms"])
-        last_txn = ""
-        last_lat = None if pd.isna(first["prof_last_lat"]) else float(first["prof_last_lat"])
-        last_lon = None if pd.isna(first["prof_last_lon"]) else float(first["prof_last_lon"])
-        r_ms, r_cents = [], []
-
-    ms = pdf["ms"].to_numpy(dtype=np.int64)
-    cents = pdf["cents"].to_numpy(dtype=np.int64)
-    all_ms = np.concatenate([np.asarray(r_ms, dtype=np.int64), ms])
-    all_cents = np.concatenate([np.asarray(r_cents, dtype=np.int64), cents])
-    order = np.argsort(all_ms, kind="stable")
-    all_ms, all_cents = all_ms[order], all_cents[order]
-    csum = np.concatenate([[0], np.cumsum(all_cents)])
-    hi = np.searchsorted(all_ms, ms, side="right")
-    count = hi - np.searchsorted(all_ms, ms - COUNT_WINDOW_MS, side="left")
-    total = csum[hi] - csum[np.searchsorted(all_ms, ms - SUM_WINDOW_MS, side="left")]
-
-    lat = pdf["lat"].to_numpy(dtype=float)
-    lon = pdf["lon"].to_numpy(dtype=float)
-    txn = pdf["txn_id"].tolist()
-    prev_ms = np.empty(len(pdf))
-    prev_lat = np.empty(len(pdf))
-    prev_lon = np.empty(len(pdf))
-    for i in range(len(pdf)):
-        prev_ms[i] = np.nan if last_ms is None else last_ms
-        prev_lat[i] = np.nan if last_lat is None else last_lat
-        prev_lon[i] = np.nan if last_lon is None else last_lon
-        if last_ms is None or (ms[i], txn[i]) > (last_ms, last_txn):
-            last_ms, last_txn = int(ms[i]), txn[i]
-            last_lat = None if np.isnan(lat[i]) else float(lat[i])
-            last_lon = None if np.isnan(lon[i]) else float(lon[i])
-    dist = _haversine(prev_lat, prev_lon, lat, lon)
-    dist = np.where(np.isnan(dist), 0.0, dist)
-    hours = (ms - prev_ms) / 3_600_000.0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        speed = np.where(hours > 0, dist / hours, 0.0)
-
-    newest = int(all_ms.max())
-    keep = all_ms >= newest - SUM_WINDOW_MS
-    state.update((last_ms, last_txn, last_lat, last_lon,
-                  [int(x) for x in all_ms[keep]], [int(x) for x in all_cents[keep]]))
-    # the first batch has no watermark yet
-    state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), int(pdf["seen_ms"].max())) + STATE_TTL_MS)
-    out = pd.DataFrame({
-        "txn_id": pdf["txn_id"].to_numpy(), "customer_id": pdf["customer_id"].to_numpy(),
-        "ms": ms, "txn_count_5m": count.astype(np.int32), "sum_60m_cents": total.astype(np.int64),
-        "geo_distance_km": dist, "geo_speed_kmh": speed})
-    for name in CARRIED.fieldNames():
-        out[name] = pdf[name].to_numpy()
-    yield out
-
-
-def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFrame,
+def _optional(value):
+    return None if pd.isna(value) else value.item() if hasattr(value, "item") else value
+
+
+class LiveCustomer(StatefulProcessor):
+    """Features of one customer's streamed events from what the events before left."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.customer = handle.getValueState("customer", CUSTOMER)
+        self.recent = handle.getListState("recent", RECENT)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.customer.update(tuple(_optional(row[c]) for c in ("n", "mean", "std", "ms", "txn", "lat", "lon")))
+        recent = [(int(ms), int(cents)) for ms, cents in zip(row["recent_ms"], row["recent_cents"])]
+        if recent:
+            self.recent.put(recent)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["ms", "txn_id"])
+        count, mean, std, *last = self.customer.get() if self.customer.exists() else (None,) * 7
+        ms, cents = (pdf[c].to_numpy(dtype=np.int64) for c in ("ms", "cents"))
+        before = np.array(list(self.recent.get()) if self.recent.exists() else [], np.int64).reshape(-1, 2)
+        all_ms, all_cents = np.concatenate([before[:, 0], ms]), np.concatenate([before[:, 1], cents])
+        order = np.argsort(all_ms, kind="stable")
+        all_ms, all_cents = all_ms[order], all_cents[order]
+        sums = np.concatenate([[0], np.cumsum(all_cents)])
+        end = np.searchsorted(all_ms, ms, side="right")
+        counts = end - np.searchsorted(all_ms, ms - COUNT_WINDOW_MS, side="left")
+        total = sums[end] - sums[np.searchsorted(all_ms, ms - SUM_WINDOW_MS, side="left")]
+
+        previous, last = _previous(pdf, last)
+        distance = _haversine(previous[:, 1], previous[:, 2], pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float))
+        distance = np.where(np.isnan(distance), 0.0, distance)
+        hours = (ms - previous[:, 0]) / 3_600_000.0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            speed = np.where(hours > 0, distance / hours, 0.0)
+
+        self.customer.update((count, mean, std, *last))
+        kept = all_ms >= all_ms.max() - SUM_WINDOW_MS
+        self.recent.put(list(zip(all_ms[kept].tolist(), all_cents[kept].tolist())))
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(max(timerValues.getCurrentWatermarkInMs(), int(pdf["seen_ms"].max())) + QUIET_MS)
+        yield pd.DataFrame({
+            "txn_id": pdf["txn_id"], "customer_id": pdf["customer_id"], "ms": ms, "txn_count_5m": counts.astype(np.int32),
+            "sum_60m_cents": total, "geo_distance_km": distance, "geo_speed_kmh": speed,
+            "prof_n": pd.array([count] * len(pdf), "Int64"), "prof_mean": np.full(len(pdf), mean, float),
+            "prof_std": np.full(len(pdf), std, float), **{c: pdf[c] for c in CARRIED.fieldNames()}})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.recent.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def _previous(pdf: pd.DataFrame, last: list) -> tuple[np.ndarray, list]:
+    """Time and position before each event (nan if unknown), and the newest event's (ms, txn, lat, lon)."""
+    out = []
+    for ms, txn, lat, lon in zip(pdf["ms"].tolist(), pdf["txn_id"].tolist(), pdf["lat"].tolist(), pdf["lon"].tolist()):
+        out.append([np.nan if last[i] is None else last[i] for i in (0, 2, 3)])
+        if last[0] is None or (ms, txn) > (last[0], last[1]):
+            last = [ms, txn, _optional(lat), _optional(lon)]
+    return np.array(out, float), last
+
+
+def starting_state(silver: DataFrame) -> DataFrame:
+    """What the stored history says of each customer: profile, last event, and the hour before it."""
+    profiles = customer_profiles(silver)
+    ends = profiles.select("customer_id", F.col("last_event_ts").alias("last"))
+    recent = (silver.select("customer_id", "event_ts", "txn_id", "amount").join(ends, "customer_id")
+              .where(F.unix_millis("event_ts") >= F.unix_millis("last") - SUM_WINDOW_MS)
+              .groupBy("customer_id").agg(
+                  F.collect_list(F.unix_millis("event_ts")).alias("recent_ms"),
+                  F.collect_list((F.col("amount") * 100).cast("bigint")).alias("recent_cents"),
+                  F.max(F.struct("event_ts", "txn_id"))["txn_id"].alias("txn")))
+    return profiles.join(recent, "customer_id").select(
+        "customer_id", F.col("txn_count").alias("n"), F.col("amount_mean").alias("mean"),
+        F.col("amount_stddev").alias("std"), F.unix_millis("last_event_ts").alias("ms"), "txn",
+        F.col("last_lat").alias("lat"), F.col("last_lon").alias("lon"), "recent_ms", "recent_cents")
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which live scoring needs."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def live_features(events: DataFrame, state: DataFrame, merchant_rates: DataFrame,
                   appended: str | None = None) -> DataFrame:
-    """The nine Gold features for a stream of decoded events.
-
-    ``profiles`` is the customer profile table; ``merchant_rates`` has
-    ``merchant_id, merchant_fraud_rate`` (a checked broadcast).  State
-    expiry runs on the watermark of the ``appended`` column, which deduplicated
-    events have, or else on one over the micro-batch time.  It never runs on the
-    event time, so no event is dropped for happening before others: it is
-    scored against the state as it stands.  A customer's state expires
-    ``STATE_TTL_MS`` after it was last seen.
+    """The nine Gold features for a stream of decoded events; start it in ``rocksdb_state``.
+
+    ``state`` is the ``starting_state`` of the history, read once when the stream first
+    starts; store it before.  ``merchant_rates`` has ``merchant_id, merchant_fraud_rate``
+    (a checked broadcast).  Timers run on the watermark of the ``appended`` column, which
+    deduplicated events have, or else on one over the micro-batch time.  They never run on
+    the event time, so no event is dropped for happening before others.
     """
-    # profiles grow with the customers: broadcast only when the count allows,
-    # otherwise every micro-batch joins them by customer
-    prof = checked_broadcast(profiles.select(
-        "customer_id", F.col("txn_count").alias("prof_n"), F.col("amount_mean").alias("prof_mean"),
-        F.col("amount_stddev").alias("prof_std"),
-        F.unix_millis("last_event_ts").alias("prof_last_ms"),
-        F.col("last_lat").alias("prof_last_lat"), F.col("last_lon").alias("prof_last_lon")))
     rates = checked_broadcast(merchant_rates.select("merchant_id", "merchant_fraud_rate"))
     if appended is None:
         appended = "_seen"
         events = events.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", "1 minute")
-    base = events.join(prof, "customer_id", "left").join(rates, "merchant_id", "left")
-    keyed = base.select(
+    keyed = events.join(rates, "merchant_id", "left").select(
         "txn_id", "customer_id", F.unix_millis("event_ts").alias("ms"),
         (F.col("amount") * 100).cast("bigint").alias("cents"), "lat", "lon",
         F.col(appended).alias("_seen"), F.unix_millis(appended).alias("seen_ms"),
-        "prof_last_ms", "prof_last_lat", "prof_last_lon",
-        F.col("amount").cast("double").alias("amount_d"), "device_id", "is_fraud",
-        "merchant_fraud_rate", F.col("prof_n").cast("bigint").alias("prof_n"),
-        "prof_mean", "prof_std")
-    stateful = keyed.groupBy("customer_id").applyInPandasWithState(
-        _live_step, LIVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        F.col("amount").cast("double").alias("amount_d"), "device_id", "is_fraud", "merchant_fraud_rate")
+    stateful = keyed.groupBy("customer_id").transformWithStateInPandas(
+        LiveCustomer(), LIVE_SCHEMA, "Append", "EventTime", state.groupBy("customer_id"))
     amount = F.col("amount_d")
     std = F.col("prof_std")
     z = (F.when(F.col("prof_n").isNull() | (F.col("prof_n") <= 1) | std.isNull() | (std == 0),
@@ -195,9 +218,9 @@ def live_features(events: DataFrame, profiles: DataFrame, merchant_rates: DataFr
         odd_hour(event_ts).alias("odd_hour"))
 
 
-def score_stream(events: DataFrame, model: PipelineModel, profiles: DataFrame,
+def score_stream(events: DataFrame, model: PipelineModel, state: DataFrame,
                  merchant_rates: DataFrame, threshold: float = 0.55,
                  appended: str | None = None) -> DataFrame:
     """Alerts (Gold alert columns) for streamed events whose score reaches ``threshold``."""
-    scored = score(model, live_features(events, profiles, merchant_rates, appended))
+    scored = score(model, live_features(events, state, merchant_rates, appended))
     return raise_alerts(scored, threshold)

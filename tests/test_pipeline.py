@@ -244,19 +244,42 @@ def test_tables_without_rows_can_be_written(spark, scratch_dir):
         assert write_table(silver, os.path.join(scratch_dir, str(i)), partitions) == 0
 
 
+def _write_stream(spark, rows, out):
+    from fraudlake.streaming.scoring import rocksdb_state
+    with rocksdb_state(spark):
+        query = (rows.writeStream.format("parquet").option("checkpointLocation", out + "_ckpt")
+                     .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+
+
+def test_first_streamed_event_knows_the_hour_before(spark, scratch_dir):
+    from fraudlake.streaming.scoring import live_features, starting_state
+    day = dt.datetime(2026, 4, 1, 10, tzinfo=UTC)
+    rows = [_row(f"T{i}", day + dt.timedelta(minutes=m), customer="A") for i, m in enumerate([0, 48, 56, 57, 60, 61])]
+    silver = q.build_silver(_bronze(spark, rows))[0]
+    hist, live = silver.filter("txn_id < 'T4'"), silver.filter("txn_id >= 'T4'")
+    src, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "out")
+    live.coalesce(1).write.parquet(src)
+    rates = spark.createDataFrame([("M1", 0.0)], "merchant_id string, merchant_fraud_rate double")
+    _write_stream(spark, live_features(spark.readStream.schema(silver.schema).parquet(src), starting_state(hist), rates), out)
+    columns = ["txn_id", "txn_count_5m", "amount_sum_60m", "geo_distance_km", "geo_speed_kmh"]
+    got = spark.read.parquet(out).select(columns).collect()
+    assert sorted(got) == sorted(feature_table(silver).filter("txn_id >= 'T4'").select(columns).collect())
+    assert {r.txn_id: r.txn_count_5m for r in got} == {"T4": 3, "T5": 4}
+
+
 def test_live_features_equal_batch_features(spark, scratch_dir):
-    from fraudlake.operators.features import customer_profiles, merchant_label_rate
-    from fraudlake.streaming.scoring import live_features
+    from fraudlake.operators.features import merchant_label_rate
+    from fraudlake.streaming.scoring import live_features, starting_state
     silver = Inputs(spark, data_dir("sf0.001")).silver(materialize=True)
     cut = F.lit("2026-03-01 00:00:00").cast("timestamp")
     hist, live = silver.filter(F.col("event_ts") < cut), silver.filter(F.col("event_ts") >= cut)
     src = os.path.join(scratch_dir, "events")
     live.orderBy("event_ts").coalesce(1).write.parquet(src)
     stream = spark.readStream.schema(silver.schema).parquet(src)
-    feats = live_features(stream, customer_profiles(hist), merchant_label_rate(hist))
+    feats = live_features(stream, starting_state(hist), merchant_label_rate(hist))
     out = os.path.join(scratch_dir, "live")
-    (feats.writeStream.format("parquet").option("checkpointLocation", out + "_ckpt")
-          .trigger(availableNow=True).start(out).awaitTermination())
+    _write_stream(spark, feats, out)
     got = spark.read.parquet(out)
     assert got.count() == live.count()
     want = feature_table(silver)
@@ -267,8 +290,8 @@ def test_live_features_equal_batch_features(spark, scratch_dir):
 
 
 def test_live_features_over_many_batches_ignore_retries(spark, scratch_dir):
-    from fraudlake.operators.features import customer_profiles, merchant_label_rate
-    from fraudlake.streaming.scoring import live_features
+    from fraudlake.operators.features import merchant_label_rate
+    from fraudlake.streaming.scoring import live_features, starting_state
     silver = Inputs(spark, data_dir("sf0.001")).silver(materialize=True)
     hist = silver.filter("event_ts < '2026-03-01'")
     live = silver.filter("event_ts >= '2026-03-01'").withColumn("timestamp", F.col("event_ts"))
@@ -280,18 +303,17 @@ def test_live_features_over_many_batches_ignore_retries(spark, scratch_dir):
         batch.unionAll(batch.filter("xxhash64(txn_id) % 5 = 0")).coalesce(1).write.mode("append").parquet(src)
         time.sleep(0.05)
     stream = spark.readStream.schema(live.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    feats = live_features(ingest.dedup_stream(stream), customer_profiles(hist), merchant_label_rate(hist),
+    feats = live_features(ingest.dedup_stream(stream), starting_state(hist), merchant_label_rate(hist),
                           "timestamp")
     out = os.path.join(scratch_dir, "live")
-    (feats.writeStream.format("parquet").option("checkpointLocation", out + "_ckpt")
-          .trigger(availableNow=True).start(out).awaitTermination())
+    _write_stream(spark, feats, out)
     columns = ["txn_id", "txn_count_5m", "amount_sum_60m", "geo_distance_km", "geo_speed_kmh"]
     want = feature_table(silver).filter("event_ts >= '2026-03-01'").select(columns)
     assert sorted(spark.read.parquet(out).select(columns).collect()) == sorted(want.collect())
 
 
 def test_live_scoring_keeps_late_events(spark, scratch_dir):
-    from fraudlake.streaming.scoring import live_features
+    from fraudlake.streaming.scoring import live_features, starting_state
     day = dt.datetime(2026, 4, 1, tzinfo=UTC)
     rows = [_row("T0", day.replace(hour=10), customer="A"),
             _row("T1", day.replace(hour=12), customer="B"),
@@ -302,14 +324,10 @@ def test_live_scoring_keeps_late_events(spark, scratch_dir):
         time.sleep(0.05)
     stream = spark.readStream.schema(_bronze(spark, rows[:1]).schema) \
         .option("maxFilesPerTrigger", 1).parquet(src)
-    profiles = spark.createDataFrame(
-        [], "customer_id string, txn_count bigint, amount_mean double, amount_stddev double, "
-            "last_event_ts timestamp, last_lat double, last_lon double, device_count bigint")
+    state = starting_state(_bronze(spark, rows[:1]).limit(0))
     rates = spark.createDataFrame([("M1", 0.1)], "merchant_id string, merchant_fraud_rate double")
     out = os.path.join(scratch_dir, "late_out")
-    (live_features(stream, profiles, rates).writeStream.format("parquet")
-        .option("checkpointLocation", out + "_ckpt").trigger(availableNow=True)
-        .start(out).awaitTermination())
+    _write_stream(spark, live_features(stream, state, rates), out)
     assert sorted(r.txn_id for r in spark.read.parquet(out).collect()) == ["T0", "T1", "T2"]
 
 
