@@ -19,6 +19,9 @@ keeping the minimum of the per-part minima; merges rely on that.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,26 +133,37 @@ def _redo_path(silver_path: str) -> str:
 def finish_merge(spark: SparkSession, silver_path: str) -> bool:
     """Put the partitions of a stopped merge in place; returns whether there were any.
 
-    Whole partitions are replaced, so doing it twice changes nothing.  A partition that
-    lost its last row is overwritten with an empty file.
+    Whole partitions are replaced, so doing it twice changes nothing.  Call it before
+    writing the table anew, or the next merge would bring old partitions back.
     """
-    from fraudlake.sources.tables import path_exists, touch
+    from fraudlake.sources.tables import path_exists, replace_days, touch
 
     redo = _redo_path(silver_path)
     if not path_exists(spark, f"{redo}/rows/_READY") or path_exists(spark, f"{redo}/rows/_DONE"):
         return False
     rows = spark.read.parquet(f"{redo}/rows")
-    (rows.hint("rebalance", "event_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(silver_path))
-    filled = {r[0] for r in rows.select("event_date").distinct().collect()}
-    for (date,) in spark.read.parquet(f"{redo}/dates").collect():
-        if date not in filled:
-            (rows.limit(0).drop("event_date").write.mode("overwrite")
-                 .parquet(f"{silver_path.rstrip('/')}/event_date={date}"))
+    replace_days(rows, silver_path, [day for (day,) in spark.read.parquet(f"{redo}/dates").collect()])
     touch(spark, f"{redo}/rows/_DONE")
     return True
 
 
+@contextmanager
+def changed_days(spark: SparkSession, silver_path: str, reader: str) -> Iterator[list]:
+    """The days that the last merge changed, once for every ``reader``; none if it has seen them.
+
+    They count as seen when the block ends, so a reader that was stopped gets them again.
+    """
+    from fraudlake.sources.tables import path_exists, touch
+
+    finish_merge(spark, silver_path)
+    redo = _redo_path(silver_path)
+    if not path_exists(spark, f"{redo}/rows/_DONE") or path_exists(spark, f"{redo}/rows/_SEEN-{reader}"):
+        yield []
+        return
+    yield [day for (day,) in spark.read.parquet(f"{redo}/dates").collect()]
+    touch(spark, f"{redo}/rows/_SEEN-{reader}")
+
+
 def merge_increment(spark: SparkSession, silver_path: str, batch_bronze: DataFrame,
                     quarantine_path: str | None = None) -> dict[str, int]:
     """Upsert a batch of Bronze-shaped rows into the Silver table at ``silver_path``.

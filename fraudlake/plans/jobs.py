@@ -378,6 +378,7 @@ def merge_silver_increment(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     root = f"{_lake(spark, folder)}/merge"
     silver_path = table_path(root, "silver", "transactions")
+    q.finish_merge(spark, silver_path)
     write_table(inp.silver(), silver_path, ["event_date"])
     batch = bronze_from_events(decode_events(inp.messages(), _schema_json(inp)))
     quarantine = table_path(root, "silver", "quarantine_increment")
@@ -386,6 +387,25 @@ def merge_silver_increment(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, silver_path).select(*BRONZE_COLUMNS)
 
 
+def close_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into Silver and bring three reports up to date from stored daily counts."""
+    from fraudlake.operators import daily_counts as dc
+    from fraudlake.sources.messages import bronze_from_events, decode_events
+    inp, as_of = _inputs(spark, folder), "2026-04-02"
+    root = f"{_lake(spark, folder)}/close_day"
+    silver_path, counts_path = table_path(root, "silver", "transactions"), table_path(root, "gold", "daily_counts")
+    q.finish_merge(spark, silver_path)
+    write_table(inp.silver(), silver_path, ["event_date"])
+    write_table(dc.count_days(read_table(spark, silver_path), inp.scores(), ALERT_THRESHOLD), counts_path, ["event_date"])
+    batch = bronze_from_events(decode_events(inp.messages(), _schema_json(inp)))
+    dc.close_days(spark, silver_path, counts_path, batch, inp.scores(), ALERT_THRESHOLD,
+                  table_path(root, "silver", "quarantine_increment"))
+    reports = dc.reports(spark, read_table(spark, counts_path), inp.merchants(), as_of)
+    for name, report in reports.items():
+        write_table(report, f"{root}/reports/{name}")
+    return dc.report_counts({name: read_table(spark, f"{root}/reports/{name}") for name in reports})
+
+
 def export_history_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Export Silver as time-ordered JSON Lines and return the export read back."""
     from fraudlake.sources.history import export_jsonl, read_jsonl_history

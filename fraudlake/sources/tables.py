@@ -54,6 +54,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return rows
 
 
+def replace_days(rows: DataFrame, path: str, days: list) -> None:
+    """Replace the ``event_date`` partitions of ``days`` by ``rows``; doing it twice changes nothing.
+
+    A day without rows is overwritten with an empty file.
+    """
+    (rows.hint("rebalance", "event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    filled = {r[0] for r in rows.select("event_date").distinct().collect()}
+    for day in set(days) - filled:
+        rows.limit(0).drop("event_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={day}")
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
