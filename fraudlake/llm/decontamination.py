@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def item_windows(items: pa.Table, window: int) -> Windows:
     shingles[rows, columns] = sequences.at(starts[rows] + columns, sizes[rows])
     members = [sorted(m) for _, _, m in found.values()]
     return Windows(list(names), list(found), lengths, sequences.at(starts, lengths), shingles, valid,
-                   np.cumsum([0, *map(len, members)]), np.array(sum(members, []), np.int64))
+                   np.cumsum([0, *map(len, members)]), np.fromiter(chain.from_iterable(members), np.int64))
 
 
 def shingle_counts(docs: DataFrame, text_col: str, windows: Windows) -> dict[int, int]:
@@ -195,7 +196,7 @@ def merge_spans(spans: pa.Array) -> pa.Array:
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text", window: int = 10,
-                   block_bytes: int = 16 << 20) -> DataFrame:
+                   block_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with a struct column ``benchmark`` (any column of that name is replaced).
 
     Words are runs of ASCII letters and digits and non-ASCII characters, without

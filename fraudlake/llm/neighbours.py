@@ -200,7 +200,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     and rows without an id take no part.  Only vectors of equal length are compared.
 
     Of equal vectors only the ``count + 1`` smallest ids can be answers, so further
-    copies are not hashed, and equal queries are searched once.  A bucket with more
+    copies are not hashed, and equal queries are searched once.  Repeated rows change
+    nothing, and an id that asks with several vectors gets the answers nearest to any.  A bucket with more
     than ``part_rows`` vectors is dealt to several tasks.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -210,7 +211,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
                 .where(finite & F.exists("vector", lambda x: x != 0)))
 
     copies = Window.partitionBy("vector").orderBy("id")
-    members = (usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1)
+    members = (usable(vectors).withColumn("copy", F.dense_rank().over(copies)).withColumn("before", F.lag("id").over(copies))
+               .where((F.col("copy") <= count + 1) & (F.col("before").isNull() | (F.col("before") < F.col("id"))))
                .select("id", "vector", F.lit(False).alias("asks")))
     named = usable(queries)
     askers = named.groupBy("vector").agg(F.min("id").alias("asker"))
@@ -238,7 +240,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return (named.join(askers, "vector").select(F.col("id").alias("query_id"), "asker").join(found, "asker")
-            .where("found <> query_id").withColumn("rank", F.row_number().over(by_score))
+            .where("found <> query_id").groupBy("query_id", "found").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= count).select("query_id", "rank", F.col("found").alias(id_col), "score"))
 
 

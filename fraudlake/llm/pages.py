@@ -10,6 +10,7 @@ block around it, so that deep nesting needs no recursion.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 
 from fraudlake.llm.tables import table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+MARKUP = re.compile("<(?:[!?]|/?[a-zA-Z])")
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""")
+LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")  # with a quote that is never closed
+SPAN = re.compile(r"""(?<![^\s"'/])(col|row)span\s*=\s*["']?\s*(\d{1,5})""", re.I)
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
 MAY_HIDE = re.compile("hidden|style", re.I)
 DECLARATION = re.compile(r"""(?:"[^"]*"|'[^']*'|\([^)]*\)|[^;"'(])+""")
@@ -83,17 +87,24 @@ def closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and all(found.end() < len(attributes) for found in ATTRIBUTE.finditer(attributes))
 
 
+# Columns are aligned up to this width; the cells after a wider text follow it directly.
+WIDEST = 200
+
+Cell = tuple[str, int, int]  # text, and how many columns and rows it spans
+
+
 class Block:
     """An open block: text of the current line run, and finished blocks inside it."""
 
-    __slots__ = ("tag", "run", "parts", "cells", "items")
+    __slots__ = ("tag", "run", "parts", "cells", "items", "span")
 
-    def __init__(self, tag: str):
+    def __init__(self, tag: str, span: tuple[int, int] = (1, 1)):
         self.tag = tag
+        self.span = span  # columns and rows that a table cell takes
         self.run: list[str] = []
         # laid-out text, and whether an empty line stands before and after it
         self.parts: list[tuple[str, bool, bool]] = []
-        self.cells: list[list[str]] = []  # rows of a table, or the one row of a tr
+        self.cells: list[list[Cell]] = []  # rows of a table, or the one row of a tr
         self.items = 0
 
     def end_run(self) -> None:
@@ -117,20 +128,45 @@ class Block:
         return "".join(lines)
 
 
-def align(rows: list[list[str]]) -> str:
-    """Table rows as lines with aligned columns, two spaces apart."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell))
-    lines = []
-    for row in split:
-        for k in range(max(map(len, row), default=0)):
-            cells = (cell[k] if k < len(cell) else "" for cell in row)
-            lines.append("  ".join(text.ljust(width) for text, width in zip(cells, widths)).rstrip())
-    return "\n".join(lines)
+def span(attributes: str) -> tuple[int, int]:
+    """How many columns and rows a table cell takes."""
+    found = {name.lower(): int(value) for name, value in reversed(SPAN.findall(attributes))}
+    return min(max(found.get("col", 1), 1), 1000), max(found.get("row", 1), 1)
+
+
+def align(rows: list[list[Cell]]) -> str:
+    """Table rows as lines with aligned columns, two spaces apart.
+
+    A cell over several columns or rows shows its text in the first of them, and the
+    others stay free.
+    """
+    placed: list[list[tuple[int, list[str]]]] = []
+    widths: dict[int, int] = {}
+    above: dict[int, tuple[int, int]] = {}  # by first column: where a cell from above ends, and before which row
+    for number, row in enumerate(rows):
+        column, line = 0, []
+        for text, across, down in row:
+            while above.get(column, (0, 0))[1] > number:
+                column = above[column][0]
+            lines = text.split("\n")
+            line.append((column, lines))
+            widths[column] = max(widths.get(column, 0), min(WIDEST, max(map(len, lines))))
+            if down > 1:
+                above[column] = column + across, number + down
+            column += across
+        placed.append(line)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column], at = at, at + widths[column] + 2
+    out = []
+    for line in placed:
+        for k in range(max((len(lines) for _, lines in line), default=0)):
+            shown = ""
+            for column, lines in line:
+                gap = "  " if column else ""
+                shown = (shown + gap).ljust(starts[column]) + (lines[k] if k < len(lines) else "")
+            out.append(shown.rstrip())
+    return "\n".join(out)
 
 
 class Page:
@@ -140,6 +176,7 @@ class Page:
         self.open: list[tuple[str, bool]] = []  # tag, and whether it is a block
         self.blocks = [Block("html")]
         self.hidden = 0  # number of open elements from the first hidden one on
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.foreign = [False]  # whether a drawing or formula is open, for each change of that
 
     def end_head(self) -> None:
@@ -162,22 +199,24 @@ class Page:
             self.blocks[-1].end_run()
         if tag not in VOID:
             self.push(tag, tag in INVISIBLE or self.foreign[-1] and tag in FOREIGN_INVISIBLE
-                      or MAY_HIDE.search(attributes) is not None and hides(attributes))
+                      or MAY_HIDE.search(attributes) is not None and hides(attributes), attributes)
 
-    def push(self, tag: str, hide: bool) -> None:
+    def push(self, tag: str, hide: bool, attributes: str = "") -> None:
         block = (tag in BLOCKS or self.foreign[-1] and tag in FOREIGN_BLOCKS) and not (self.hidden or hide)
         if tag in FOREIGN or tag == "foreignobject":
             self.foreign.append(tag in FOREIGN)
         self.open.append((tag, block))
+        self.count[tag] += 1
         if self.hidden or hide:
             self.hidden += 1
         elif block:
             if tag not in ("td", "th", "tr"):
                 self.blocks[-1].end_run()
-            self.blocks.append(Block(tag))
+            self.blocks.append(Block(tag, span(attributes) if tag in ("td", "th") else (1, 1)))
 
     def pop(self) -> None:
         tag, is_block = self.open.pop()
+        self.count[tag] -= 1
         if tag in FOREIGN or tag == "foreignobject":
             self.foreign.pop()
         if self.hidden:
@@ -189,12 +228,12 @@ class Page:
         """Hand the text of a closed block to the block around it."""
         tag = block.tag
         if tag in ("td", "th") and around.tag == "tr":
-            around.cells.append([block.text()])
+            around.cells.append([(block.text(), *block.span)])
             return
         if tag == "tr" and block.cells:
             row = [cell for (cell,) in block.cells]
             loose = block.text()
-            around.cells.append(row + [loose] if loose else row)
+            around.cells.append(row + [(loose, 1, 1)] if loose else row)
             return
         if tag in ("thead", "tbody", "tfoot"):
             around.cells += block.cells
@@ -217,7 +256,7 @@ class Page:
     def close_open(self, tags: frozenset[str], boundary: frozenset[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest ``boundary``."""
         found = None
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, -1, -1) if any(self.count[tag] for tag in tags) else ():
             tag = self.open[i][0]
             if tag in tags:
                 found = i
@@ -230,7 +269,7 @@ class Page:
     def end(self, tag: str) -> None:
         if tag == "br":
             self.start("br", "")
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, -1, -1) if self.count[tag] else ():
             name = self.open[i][0]
             if name == tag:
                 while len(self.open) > i:
@@ -254,22 +293,34 @@ def plain(text: str) -> str:
 
 
 def visible_text(html: str) -> str:
-    """The text that a reader of the page sees."""
-    page, at, size = Page(), 0, len(html)
+    """The text that a reader of the page sees.
+
+    Every character is looked at a few times at most, also in broken markup: what looks
+    like a tag after the page's last ``>`` is text.
+    """
+    page, at, size, last = Page(), 0, len(html), html.rfind(">")
     while at < size:
-        tag = TOKEN.search(html, at)
-        end = tag.start() if tag else size
+        found = MARKUP.search(html, at)
+        comment = found is not None and html.startswith("<!--", found.start())
+        if found and found.start() > last and not comment:
+            rest = html.find("<!--", found.start())  # a comment without an end
+            found, end = None, rest if rest >= 0 else size
+        else:
+            end = found.start() if found else size
         if page.hidden and html[at:end].strip(" \t\n\f\r"):
             page.end_head()
         if end > at and not page.hidden:
             text = html[at:end].replace("\0", "")
             page.blocks[-1].run.append(plain(text))
-        if not tag:
+        if not found:
             break
+        if html[end + 1] in "!?":
+            stop = html.find("-->", end + 4) if comment else html.find(">", end)
+            at = size if stop < 0 else stop + (3 if comment else 1)
+            continue
+        tag = TAG.match(html, end) or LOOSE_TAG.match(html, end)
         at = tag.end()
         closing, name, attributes = tag.groups()
-        if name is None:
-            continue
         name = name.lower()
         if closing:
             page.end(name)

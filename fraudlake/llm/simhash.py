@@ -134,12 +134,12 @@ def _block_links(radius: int, keys: list[str]):
 def link_fingerprints(prints: DataFrame, radius: int, block_rows: int = 1 << 14) -> DataFrame:
     """(node, component) for every node that has a link.
 
-    ``prints`` holds distinct fingerprints: long columns ``node`` and ``value``.
+    ``prints`` holds distinct fingerprints in the long column ``value``, which name the nodes.
     A key with more than ``block_rows`` fingerprints is cut into parts, and every
     pair of parts becomes a block of its own, so that no task compares more.
     """
     masks = F.explode(F.array([F.lit(m - (1 << 64) if m >> 63 else m) for m in key_masks(radius)]))
-    keyed = (prints.select("node", "value", masks.alias("mask"))
+    keyed = (prints.select(F.col("value").alias("node"), "value", masks.alias("mask"))
              .withColumn("key", F.col("value").bitwiseAND(F.col("mask"))))
     parts = (keyed.groupBy("mask", "key").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
              .withColumn("parts", F.ceil(F.col("rows") / block_rows).cast("int")))
@@ -160,17 +160,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``value`` is the fingerprint and ``component`` the smallest id that can be
     reached over links of at most ``radius`` differing bits, the document's own
-    included.  Ids are longs.  Rows without an id get the component of their
-    fingerprint but link nothing; it is null if no other row has that fingerprint.
+    included.  Ids are longs.  Rows without an id link others like any text; without
+    any id in reach the component is null.  An id with several texts has a row, and
+    maybe a component, for each.
     Null and empty texts have no words and share the fingerprint 0.
     """
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
                                 fingerprint(F.col(text_col), shingle).alias("value"), *carry))
-    # a fingerprint is represented by the smallest id that has it
-    distinct = stored(prints.groupBy("value").agg(F.min("id").alias("node")))
-    linked = link_fingerprints(distinct.where("node IS NOT NULL"), radius)
-    classes = (distinct.join(linked, "node", "left")
-               .select("value", F.coalesce("component", "node").alias("component")))
+    distinct = stored(prints.groupBy("value").agg(F.min("id").alias("first")))
+    linked = stored(link_fingerprints(distinct, radius).join(distinct, F.col("node") == F.col("value"))
+                    .select("value", F.col("component").alias("group"), "first"))
+    smallest = linked.groupBy("group").agg(F.min("first").alias("smallest"))
+    reached = linked.join(smallest, "group").select("value", "smallest")
+    classes = (distinct.join(reached, "value", "left")
+               .select("value", F.coalesce("smallest", "first").alias("component")))
     return (prints.join(classes, "value")
             .select(F.col("id").alias(id_col), "value", "component", *carry))
 
