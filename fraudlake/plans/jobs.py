@@ -329,8 +329,9 @@ def feature_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Report 6: transactions implying more than 900 km/h, fastest first."""
-    from fraudlake.operators.features import impossible_travel as travel
-    return travel(_features(spark, folder), 900.0)
+    from fraudlake.operators.features import customer_history, impossible_travel as travel, with_movement
+    moves = with_movement(customer_history(_inputs(spark, folder).silver(materialize=True)))
+    return travel(moves.withColumns({c: F.round(c, 2) for c in ("geo_distance_km", "geo_speed_kmh")}), 900.0)
 
 
 # ------------------------------------------------------------------ message feed

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlake.session import checkpoint_dir
 
@@ -34,11 +36,20 @@ def read_input(spark: SparkSession, folder: str, name: str, schema=None) -> Data
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> int:
-    """Overwrite the table at ``path`` and return the number of rows written.
+    """Overwrite the table at ``path`` and return the number of rows written."""
+    return write_measured(df, path, {}, partition_by, fmt)["rows"]
 
-    The count comes from the written files' footers, so no row is read again.
+
+def write_measured(df: DataFrame, path: str, measures: dict[str, Column], partition_by: list[str] | None = None,
+                   fmt: str = "parquet", columns: list[str] | None = None) -> dict[str, int]:
+    """Overwrite the table at ``path``; returns its ``rows`` and further counts, taken while writing.
+
+    ``measures`` are aggregates over the written rows, and ``columns`` are those to
+    write, if a measure needs others too.
     """
-    schema = df.schema
+    counts = Observation()
+    df = df.observe(counts, F.count(F.lit(1)).alias("rows"), *[m.alias(name) for name, m in measures.items()])
+    df = df.select(*columns) if columns else df
     if partition_by:
         # cluster rows by the partition columns, so each task writes a few
         # partition folders instead of a small file into every folder;
@@ -49,9 +60,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = df.sparkSession.read.schema(schema).format(fmt).load(path).count()
-    log.info("wrote %d rows to %s", rows, path)
-    return rows
+    try:
+        found = counts.get
+    except Py4JJavaError:  # Spark takes no measures where it knows beforehand that there are no rows
+        found = {"rows": 0, **dict.fromkeys(measures, 0)}
+    log.info("wrote %d rows to %s", found["rows"], path)
+    return found
 
 
 def replace_days(rows: DataFrame, path: str, days: list) -> None:
