@@ -39,16 +39,20 @@ def known_fraud_rate(rows: DataFrame, key: str = "merchant_id", bucket_us: int =
             .select("txn_id", F.when(n > 0, frauds / n).otherwise(F.lit(0.0)).alias("known_rate")))
 
 
+def first_confirmations(confirmations: DataFrame) -> DataFrame:
+    """(txn_id, known_at): when each fraud was first confirmed."""
+    return (confirmations.filter(F.col("confirmed_at").isNotNull())
+            .groupBy("txn_id").agg(F.min("confirmed_at").alias("known_at")))
+
+
 def known_label_features(silver: DataFrame, confirmations: DataFrame) -> DataFrame:
     """The nine features from what was known at each transaction, with ``known_at`` and ``is_fraud``.
 
     ``known_at`` is the time of the first confirmation of the fraud, null without one.
     No row depends on later transactions or, but for ``known_at``, on later confirmations.
     """
-    first = (confirmations.filter(F.col("confirmed_at").isNotNull())
-             .groupBy("txn_id").agg(F.min("confirmed_at").alias("known_at")))
     rows = stored(silver.select("txn_id", "customer_id", "merchant_id", "event_ts", "amount", "lat", "lon",
-                                "device_id", "is_fraud").join(first, "txn_id", "left"))
+                                "device_id", "is_fraud").join(first_confirmations(confirmations), "txn_id", "left"))
     hist = with_movement(customer_history(rows, carry=("device_id", "is_fraud", "known_at")))
     z = pit_zscore(F.col("amount"), F.col("before_n"), F.col("before_s1"), F.col("before_s2"))
     return (hist.join(known_fraud_rate(rows), "txn_id")

@@ -756,3 +756,31 @@ def alert_precision_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants by fraud rate over the last 30 days, with the 30 days before."""
     return rp.merchant_risk_ranking(_inputs(spark, folder).silver(), AS_OF, 30, 50)
+
+
+def simulate_card_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """What blocking cards after an alert stops and refuses, by tier and length of the block."""
+    from fraudlake.operators.card_blocks import simulate_blocks
+    scored = _inputs(spark, folder).scored_silver()
+    return simulate_blocks(stored(scored.select("txn_id", "card_hash", "event_ts", "amount", "is_fraud", "probability")),
+                           [1, 24, 168], ALERT_THRESHOLD)
+
+
+def explain_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raised or lowered the fraud probability of the saved model's alerts."""
+    from fraudlake.operators.explanations import explain_alerts as explain
+    return explain(_saved_model(spark, folder), _features(spark, folder), ALERT_THRESHOLD)
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """March's scores as fraud probabilities learned from the months before, with the expected loss."""
+    from fraudlake.operators.calibration import calibrate
+    scored = _inputs(spark, folder).scored_silver()
+    return calibrate(stored(scored.select("txn_id", "event_date", "amount", "is_fraud", "probability")), "2026-03-01")
+
+
+def estimate_unreported_frauds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the frauds reported so far and those to be expected in the end."""
+    from fraudlake.operators.reporting_delay import expected_frauds
+    inp = _inputs(spark, folder)
+    return expected_frauds(inp.silver(), inp.confirmations(), "2026-03-23")
