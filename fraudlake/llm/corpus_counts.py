@@ -37,6 +37,40 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted distinct integers as an Elias-Fano code, close to the fewest bits possible.
+
+    Of each distance from the first key the low bits are stored as they are.  The high
+    bits only grow, so they are stored as one run of marks and gaps.
+    """
+    offsets = keys - keys[0]
+    low = max(0, (int(offsets[-1]) // len(keys)).bit_length() - 1)
+    whole, rest = divmod(low, 8)
+    octets = offsets.astype("<u8").view(np.uint8).reshape(-1, 8)
+    high = (offsets >> np.uint64(low)).astype(np.int64)
+    marks = np.zeros(len(keys) + high[-1], bool)
+    marks[high + np.arange(len(keys))] = True
+    parts = [np.array([len(keys), low, keys[0]], "<u8").tobytes(), np.ascontiguousarray(octets[:, :whole].T).tobytes()]
+    if rest:
+        parts.append(np.packbits(np.unpackbits(octets[:, whole:whole + 1], axis=1, count=rest, bitorder="little")).tobytes())
+    return b"".join([*parts, np.packbits(marks).tobytes()])
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    size, low, first = (int(x) for x in np.frombuffer(data, "<u8", 3))
+    whole, rest = divmod(low, 8)
+    at = 24 + size * whole
+    octets = np.zeros((size, 8), np.uint8)
+    octets[:, :whole] = np.frombuffer(data[24:at], np.uint8).reshape(whole, size).T
+    if rest:
+        end = at + -(-size * rest // 8)
+        bits = np.unpackbits(np.frombuffer(data[at:end], np.uint8), count=size * rest).reshape(size, rest)
+        octets[:, whole:whole + 1] = np.packbits(bits, axis=1, bitorder="little")
+        at = end
+    high = np.flatnonzero(np.unpackbits(np.frombuffer(data[at:], np.uint8))) - np.arange(size)
+    return octets.view("<u8").ravel() + (high.astype(np.uint64) << np.uint64(low)) + np.uint64(first)
+
+
 def pack_counts(counts: np.ndarray) -> bytes:
     """Counts from 1 on, most of which are 1: a bit for each, and the larger ones."""
     more = counts > 1
@@ -90,12 +124,12 @@ def with_totals(rows: DataFrame, groups: int, hashes: Hashes,
         return pa.table({
             "bucket": pa.array(full.astype(np.int32)),
             "group": pa.array(np.full(len(full), group.column("group")[0].as_py(), np.int32)),
-            "keys": pa.array([pack(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
+            "keys": pa.array([pack_sorted(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
             "counts": pa.array([pack_counts(counts[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
         })
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        parts = [unpack(k) for k in bucket.column("keys").to_pylist()]
+        parts = [unpack_sorted(k) for k in bucket.column("keys").to_pylist()]
         keys = np.concatenate(parts)
         counts = np.concatenate([unpack_counts(c) for c in bucket.column("counts").to_pylist()])
         order = np.argsort(keys)
