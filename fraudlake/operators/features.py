@@ -138,6 +138,8 @@ def _bucket_summary(home: DataFrame) -> DataFrame:
         F.sum((amount * amount).cast(MONEY_SUM)).alias("_s2"),
         F.max(F.struct(F.col("_ms").alias("ms"), F.col("txn_id").alias("id"),
                        F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("_last"))
+    # the id has told rows of the same time apart and need not be shuffled any further
+    per_bucket = per_bucket.withColumn("_last", F.struct("_last.ms", "_last.lat", "_last.lon"))
     w = Window.partitionBy("customer_id").orderBy("_b")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("customer_id")
